@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chemlists.operators import files as fl
+from chemlists.sources import csv_files as csvf
+from chemlists.sources import pdf_files as pdf
+from chemlists.sources import workbooks as wb
 from chemlists.tables import read_table
 
 DEFAULT_CUTOFF = "2025-01-01 00:00:00"
@@ -24,3 +27,35 @@ def new_files(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF
 def newest_complete_file(spark: SparkSession, tables_dir: str,
                          suffixes: Sequence[str] = fl.DATA_SUFFIXES) -> DataFrame:
     return fl.newest_complete_file(_listing(spark, tables_dir), suffixes)
+
+
+def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landed_files")
+
+
+def csv_dialect_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csvf.csv_dialect_records(_files(spark, tables_dir))
+
+
+def workbook_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wb.workbook_file_records(_files(spark, tables_dir))
+
+
+def data_file_records(files: DataFrame) -> DataFrame:
+    """Records of CSV and workbook files, by path suffix."""
+    csv_rows = csvf.csv_dialect_records(files).select("file_id", "path", "row_no", "fields")
+    book_rows = wb.workbook_file_records(files).select("file_id", "path", "row_no", "fields")
+    return csv_rows.unionByName(book_rows)
+
+
+def newest_file_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the newest complete data file in each landing folder."""
+    files = _files(spark, tables_dir)
+    chosen = fl.newest_complete_file(_listing(spark, tables_dir)).select("file_id", "folder")
+    picked = files.drop("folder").join(chosen, "file_id", "inner")
+    return (data_file_records(picked.select("file_id", "path", "content"))
+            .join(chosen, "file_id", "inner").select("folder", "file_id", "row_no", "fields"))
+
+
+def pdf_table_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pdf.pdf_table_extract(_files(spark, tables_dir))

@@ -79,3 +79,35 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("\x00".join(os.path.abspath(p) for p in inputs).encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "chemlists-jobs", job, digest)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (once per application).
+
+    Decoders run as Python on the executors and are pickled by reference, so
+    the package travels with the job as a zipped py-file, the same as
+    ``--py-files``. Set ``chemlists.shipPackage=false`` when it is installed
+    on the cluster already.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    if spark.conf.get("chemlists.shipPackage", "true").lower() == "false":
+        _SHIPPED.add(sc.applicationId)
+        return
+    import tempfile
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="chemlists-"), "chemlists.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
