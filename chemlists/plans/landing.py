@@ -59,3 +59,22 @@ def newest_file_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pdf_table_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pdf.pdf_table_extract(_files(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, for the tests.
+
+NEW_FILES_SQL = """
+SELECT path, arg_min(folder, (modified_at, file_id)) AS folder, min(modified_at) AS first_modified
+FROM landed_files GROUP BY path
+HAVING min(modified_at) >= TIMESTAMPTZ '2025-01-01 00:00:00+00'"""
+
+NEWEST_COMPLETE_FILE_SQL = """
+WITH held AS (
+  SELECT DISTINCT folder FROM landed_files
+  WHERE suffix(path, '.crdownload') OR suffix(path, '.part') OR suffix(path, '.tmp')),
+ranked AS (
+  SELECT folder, file_id, path, modified_at, length,
+         row_number() OVER (PARTITION BY folder ORDER BY modified_at DESC, path, file_id) AS rn
+  FROM landed_files WHERE suffix(path, '.xlsx') OR suffix(path, '.csv'))
+SELECT folder, file_id, path, modified_at, length FROM ranked
+WHERE rn = 1 AND folder NOT IN (SELECT folder FROM held)"""

@@ -18,3 +18,19 @@ def source_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_table(spark, tables_dir, "list_records").select("source", "batch_id", "loaded_at")
     return reg.dataset_manifest(records, read_table(spark, tables_dir, "list_sources"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, for the tests.
+
+SOURCE_LOOKUP_SQL = """
+SELECT x.doc_id, x.source, s.name, s.description, s.base_url, s.file_name,
+       CASE WHEN s.source IS NULL THEN 'unknown source' END AS error
+FROM xml_exports x LEFT JOIN list_sources s ON x.source = s.source"""
+
+DATASET_MANIFEST_SQL = """
+SELECT s.source, s.name, s.base_url, coalesce(r.item_count, 0)::BIGINT AS item_count,
+       coalesce(r.n_batches, 0)::BIGINT AS n_batches, r.first_loaded, r.last_loaded
+FROM list_sources s LEFT JOIN (
+  SELECT source, count(*) AS item_count, count(DISTINCT batch_id) AS n_batches,
+         min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+  FROM list_records GROUP BY source) r ON s.source = r.source"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 import pandas as pd
@@ -17,19 +18,20 @@ ASCII_SOURCES = ("svhc", "annex_xiv", "annex_xvii")
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+_NON_ASCII = re.compile(r"[^\x00-\x7f]")
+
+
+def _escape_char(m: re.Match) -> str:
+    code = ord(m.group(0))
+    if code <= 0xFFFF:
+        return "\\u%04x" % code
+    code -= 0x10000
+    return "\\u%04x\\u%04x" % (0xD800 + (code >> 10), 0xDC00 + (code & 0x3FF))
+
+
 def escape_non_ascii(line: str) -> str:
     """JSON text with every non-ASCII character written as a \\u escape."""
-    out = []
-    for ch in line:
-        code = ord(ch)
-        if code < 0x80:
-            out.append(ch)
-        elif code <= 0xFFFF:
-            out.append("\\u%04x" % code)
-        else:
-            code -= 0x10000
-            out.append("\\u%04x\\u%04x" % (0xD800 + (code >> 10), 0xDC00 + (code & 0x3FF)))
-    return "".join(out)
+    return _NON_ASCII.sub(_escape_char, line)
 
 
 def escape_lines(lines: pd.Series, escape: pd.Series) -> pd.Series:
@@ -56,12 +58,19 @@ def write_json_lines(df: DataFrame, path: str, partition: str = "source",
     Rows are range-partitioned on (partition, order) and sorted, so a very
     large source is split across several files and a rerun writes the same
     contents. Only the rows of ``ascii_values`` pass through Python, to have
-    their non-ASCII characters escaped.
+    their non-ASCII characters escaped; the others stay in the JVM.
     """
-    ship_package(df.sparkSession)
+    ascii_values = list(ascii_values)
     sort_cols = [partition, *order]
-    escape = F.col(partition).isin(*list(ascii_values))
-    (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
-       .select(F.col(partition), ascii_json(json_line(df.columns), escape).alias("value"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition).text(path))
+    escaped = F.coalesce(F.col(partition).isin(*ascii_values), F.lit(False)) if ascii_values else F.lit(False)
+    line = json_line(df.columns)
+    plain = (df.filter(~escaped).repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+               .select(F.col(partition), line.alias("value")))
+    parts = plain
+    if ascii_values:
+        ship_package(df.sparkSession)
+        ascii_rows = (df.filter(escaped).repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+                        .select(F.col(partition), ascii_json(line, F.lit(True)).alias("value")))
+        parts = ascii_rows.unionByName(plain)
+    (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy(partition).text(path))
