@@ -200,3 +200,33 @@ def newest_complete_file(tables_dir, suffixes=(".xlsx", ".csv")):
             best = sorted(cands, key=lambda i: (-i["modified_at"].timestamp(), i["path"], i["file_id"]))[0]
             out[folder] = best["file_id"]
     return out
+
+
+def resolve_columns(tables_dir):
+    def fold(k):
+        return k.lower().replace(" ", "").replace("_", "").replace("-", "")
+    by_doc = {}
+    for (doc, pos), (_, fields) in xml_result_records(tables_dir).items():
+        by_doc.setdefault(doc, []).append((pos, fields))
+    out = {}
+    for doc, recs in by_doc.items():
+        recs.sort()
+        seen = []
+        for _, fields in recs:
+            for k in fields:
+                if k not in seen:
+                    seen.append(k)
+        if not seen:
+            continue
+
+        def pick(aliases):
+            for a in aliases:
+                for k in seen:
+                    if fold(k) == fold(a):
+                        return k
+            return None
+        name = pick(["substance name", "물질명", "name"]) or seen[0]
+        cas = pick(["cas no", "cas number"])
+        for pos, fields in recs:
+            out[(doc, pos)] = (name, fields.get(name), cas, fields.get(cas) if cas else None)
+    return out
