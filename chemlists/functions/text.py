@@ -7,18 +7,21 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space removed from both ends of a cell: every Unicode white-space
-# character plus the information separators U+001C to U+001F, the same set
-# Python's str.strip() removes.
-_EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+# White space removed from both ends of a cell: the characters Python's
+# str.strip() removes (Unicode white space plus the separators U+001C to
+# U+001F). All of them lie below U+3001.
+EDGE_SPACE_CHARS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
 # Missing-value markers recognised by default when cleaning cells.
 DEFAULT_MARKERS = ("-", "", "N/A")
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove Unicode white space from both ends; null stays null."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove Unicode white space from both ends; null stays null.
+
+    A character-set trim, generated code with no regular expression.
+    """
+    return F.trim(c, F.lit(EDGE_SPACE_CHARS))
 
 
 def clean_cell(c: Column, markers: Iterable[str] = DEFAULT_MARKERS) -> Column:

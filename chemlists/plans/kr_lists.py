@@ -174,8 +174,7 @@ def kr_list_load(spark: SparkSession, tables_dir: str, output_dir: str | None =
                              F.col("row_no").cast("long").alias("position"), "fields")
     normalised = records.unionByName(book_rows).withColumn("fields", disc.normalized_fields(F.col("fields")))
     records_path = os.path.join(out, "records")
-    (normalised.repartitionByRange("source", "origin", "origin_id", "position")
-               .sortWithinPartitions("source", "origin", "origin_id", "position")
+    (normalised.sortWithinPartitions("source", "origin", "origin_id", "position")
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("source").parquet(records_path))
     run_manifest(outcome).orderBy("run_id").write.mode("overwrite").json(

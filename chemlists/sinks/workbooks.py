@@ -2,6 +2,8 @@
 
 Every task writes its partition as one or more workbooks with a single
 sheet, starting a new workbook whenever the sheet row limit is reached.
+Files are written with Python's own file API, so the target folder must be a
+path every executor can open (a local or mounted shared folder).
 Workbooks are written with the standard library (zip + XML).
 """
 
@@ -169,15 +171,12 @@ def write_workbooks(df: DataFrame, folder: str, name: str, order: list[str],
                     rows_per_sheet: int = SHEET_DATA_ROWS) -> str:
     """Write ``df`` as workbooks named ``<name>-NNNNN-NNN.xlsx`` under ``folder/<name>``.
 
-    The rows are range-partitioned on ``order`` into as many partitions as
-    full sheets are needed, so workbooks come out close to full and each
-    holds a contiguous, sorted run of rows.
+    Each task writes its own partition, sorted by ``order``, starting a new
+    workbook whenever a sheet is full; no count or shuffle precedes the write.
     """
     register(df.sparkSession)
     path = os.path.join(folder, name)
-    n = df.count()
-    parts = max(1, math.ceil(n / rows_per_sheet))
-    (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    (df.sortWithinPartitions(*order)
        .write.format(FORMAT).mode("overwrite")
        .option("path", path).option("prefix", name).option("sheet", "Data")
        .option("rowsPerSheet", str(rows_per_sheet)).save())

@@ -74,9 +74,9 @@ def test_csv_quoting(spark, scratch):
 def test_workbooks_round_trip_and_split(spark, scratch):
     df = spark.createDataFrame([(i, f"name {i}", None if i % 3 else "x<&>") for i in range(7)],
                                "record_id long, substance_name string, cas_no string")
-    path = write_workbooks(df, scratch, "candidate_list_data", ["record_id"], rows_per_sheet=3)
+    path = write_workbooks(df.coalesce(1), scratch, "candidate_list_data", ["record_id"], rows_per_sheet=3)
     books = sorted(glob.glob(os.path.join(path, "*.xlsx")))
-    assert len(books) >= 3
+    assert len(books) == 3
     seen = []
     for b in books:
         rows = workbook_records(open(b, "rb").read())
