@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,7 +90,10 @@ def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame):
     data tables on their pages. Pages of runs answered by the API are dropped
     before any HTML is parsed, and only the chosen replies are decoded.
     """
-    chosen = resp.first_usable_response(api.usable_replies(responses))
+    # The per-reply usability table holds no bodies, so it is small; it is
+    # cached because three joins below read it and each would re-parse bodies.
+    checked = api.usable_replies(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    chosen = resp.first_usable_response(checked)
     picked = responses.join(chosen.select("response_id"), "response_id", "left_semi")
     api_rows = api.payload_records(picked).select(
         "run_id", "source", F.lit("api").alias("origin"), F.col("response_id").alias("origin_id"),

@@ -84,10 +84,15 @@ def _cell(ref: str, v) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{_cell_text(str(v))}</t></is></c>'
 
 
-def write_workbook(path: str, header: list[str], rows: list, sheet: str = "Data") -> None:
-    """Write one single-sheet workbook: header row, then ``rows``; nulls are empty cells."""
+def write_workbook(path: str, header: list[str], rows: list, sheet: str = "Data",
+                   attempt: str = "0") -> None:
+    """Write one single-sheet workbook: header row, then ``rows``; nulls are empty cells.
+
+    The workbook is built under an attempt-specific name and moved into place,
+    so a retried or speculative task never leaves a half-written file.
+    """
     letters = [_column_letters(i) for i in range(len(header))]
-    tmp = path + ".inprogress"
+    tmp = f"{path}.attempt-{attempt}"
     with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr("[Content_Types].xml", _CONTENT_TYPES)
         z.writestr("_rels/.rels", _ROOT_RELS)
@@ -121,13 +126,15 @@ class WorkbookWriter(DataSourceWriter):
     def write(self, iterator):
         from pyspark import TaskContext
 
-        part = TaskContext.get().partitionId()
+        ctx = TaskContext.get()
+        part = ctx.partitionId()
+        attempt = f"{ctx.stageId()}-{ctx.taskAttemptId()}"
         os.makedirs(self.folder, exist_ok=True)
         files, chunk, n, total = [], [], 0, 0
 
         def flush():
             name = os.path.join(self.folder, f"{self.prefix}-{part:05d}-{len(files):03d}.xlsx")
-            write_workbook(name, self.columns, chunk, self.sheet)
+            write_workbook(name, self.columns, chunk, self.sheet, attempt)
             files.append(name)
 
         for row in iterator:
