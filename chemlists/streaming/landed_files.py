@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chemlists.operators.files import DATA_SUFFIXES, ends_with_any, is_partial
 from chemlists.plans.landing import data_file_records
 from chemlists.session import job_dir
+from chemlists.sources.folders import folder_stream
 from chemlists.streaming.runner import batch_folder, has_output, run_available, table_stream
 from chemlists.tables import table_path
 
@@ -51,6 +52,20 @@ def process_batch(out: str):
     return process
 
 
+def folder_ingest(spark: SparkSession, landing_path: str, output_dir: str, glob: str | None = None) -> DataFrame:
+    """Drain newly landed CSV and workbook files of a real landing folder.
+
+    Same rules as :func:`landed_file_stream`, over files read with Spark's
+    ``binaryFile`` stream; returns every record decoded so far.
+    """
+    run_available(folder_stream(spark, landing_path, glob), process_batch(output_dir),
+                  os.path.join(output_dir, "checkpoint"))
+    records_root = os.path.join(output_dir, "records")
+    if not has_output(spark, records_root):
+        return spark.createDataFrame([], RECORDS_SCHEMA)
+    return spark.read.parquet(records_root).select("file_id", "path", "row_no", "fields")
+
+
 def landed_file_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drain the landed-files stream and return every record decoded so far."""
     out = output_dir or job_dir(spark, "landed_file_stream", table_path(tables_dir, "landed_files"))
