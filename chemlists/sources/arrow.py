@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from chemlists.operators.partitioning import spread
 from chemlists.session import ship_package
 
 # Output rows buffered before a batch is handed back to Spark.
@@ -89,4 +90,4 @@ def decode_documents(df: DataFrame, inputs: Sequence[str], schema: T.StructType
             yield flush()
 
     ship_package(df.sparkSession)
-    return df.select(*names).mapInArrow(run, schema)
+    return spread(df.select(*names)).mapInArrow(run, schema)
