@@ -147,7 +147,7 @@ def list_summary(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM,
     return summ.list_summary(_records(spark, tables_dir), term, values)
 
 
-# Reference SQL (DuckDB dialect) stating what some of the jobs above return,
+# SQL (DuckDB dialect) stating what some of the jobs above return,
 # over the stored tables registered as views under their names. The tests
 # compare each job with its statement.
 

@@ -61,7 +61,7 @@ def pdf_table_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pdf.pdf_table_extract(_files(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, for the tests.
+# SQL (DuckDB dialect) stating what these jobs return, for the tests.
 
 NEW_FILES_SQL = """
 SELECT path, arg_min(folder, (modified_at, file_id)) AS folder, min(modified_at) AS first_modified

@@ -20,7 +20,7 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.dataset_manifest(records, read_table(spark, tables_dir, "list_sources"))
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, for the tests.
+# SQL (DuckDB dialect) stating what these jobs return, for the tests.
 
 SOURCE_LOOKUP_SQL = """
 SELECT x.doc_id, x.source, s.name, s.description, s.base_url, s.file_name,

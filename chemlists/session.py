@@ -107,7 +107,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors (once per application).
 
-    Decoders run as Python on the executors and are pickled by reference, so
+    Decoders run as Python on the executors and are pickled by module name, so
     the package travels with the job as a zipped py-file, the same as
     ``--py-files``. Set ``chemlists.shipPackage=false`` when it is installed
     on the cluster already.
