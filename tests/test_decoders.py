@@ -37,12 +37,12 @@ def test_item_keys_keep_dots():
 
 
 def test_export_outcomes():
-    out = list(xml_exports.decode_export(1, "svhc", "<results></results>"))
-    assert out[0][2:5] == ("failed", "no result element", 0)
-    out = list(xml_exports.decode_export(2, "svhc", "<results><result>"))
-    assert out[0][2] == "failed"
-    out = list(xml_exports.decode_export(3, "svhc", "<r><result><a>x</a></result></r>"))
-    assert out[0][2:5] == ("ok", None, 1)
+    out = list(xml_exports.decode_export(1, "svhc", "a.xml", "<results></results>"))
+    assert out[0][3:6] == ("failed", "no result element", 0)
+    out = list(xml_exports.decode_export(2, "svhc", "b.xml", "<results><result>"))
+    assert out[0][3] == "failed"
+    out = list(xml_exports.decode_export(3, "svhc", "c.xml", "<r><result><a>x</a></result></r>"))
+    assert out[0][3:6] == ("ok", None, 1)
 
 
 def reply(body, fmt="json"):
