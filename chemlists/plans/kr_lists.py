@@ -82,10 +82,13 @@ def records_widen(spark: SparkSession, tables_dir: str) -> DataFrame:
                          ["response_id", "position"])
 
 
-def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame):
+def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame, cache_tables: bool = False):
     """Records of every collection run and the per-run outcome.
 
-    Returns ``(records, outcome)``. A run with a usable API reply takes the
+    Returns ``(records, outcome, cached)``; ``cached`` lists the DataFrames
+    persisted here, for the caller to unpersist when done. With
+    ``cache_tables`` the decoded page tables are kept too, for callers that
+    consume both the records and the outcome. A run with a usable API reply takes the
     records of its first usable reply only; the others take the rows of the
     data tables on their pages. Pages of runs answered by the API are dropped
     before any HTML is parsed, and only the chosen replies are decoded.
@@ -101,6 +104,10 @@ def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame):
 
     open_pages = pages.join(chosen.select("run_id"), "run_id", "left_anti")
     tables = disc.data_tables(html.page_tables(open_pages), sources)
+    cached = [checked]
+    if cache_tables:
+        tables = tables.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(tables)
     rows = tables.select("run_id", "page_id", "source", "table_no", "headers", "th_texts",
                          F.posexplode("rows").alias("_i", "cells"))
     web_rows = rows.select(
@@ -122,18 +129,18 @@ def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame):
                             .otherwise(F.lit("none")).alias("origin"),
                            F.when(F.col("_api"), F.coalesce("_api_n", F.lit(0)))
                             .otherwise(F.coalesce("_web_n", F.lit(0))).cast("long").alias("n_records")))
-    return records, outcome
+    return records, outcome, cached
 
 
 def kr_api_or_table_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records, _ = run_records(_responses(spark, tables_dir), _pages(spark, tables_dir),
-                             _sources(spark, tables_dir))
+    records, _, _ = run_records(_responses(spark, tables_dir), _pages(spark, tables_dir),
+                                _sources(spark, tables_dir))
     return records
 
 
 def source_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, outcome = run_records(_responses(spark, tables_dir), _pages(spark, tables_dir),
-                             _sources(spark, tables_dir))
+    _, outcome, _ = run_records(_responses(spark, tables_dir), _pages(spark, tables_dir),
+                                _sources(spark, tables_dir))
     return outcome
 
 
@@ -169,9 +176,10 @@ def kr_list_load(spark: SparkSession, tables_dir: str, output_dir: str | None =
     inputs = [table_path(tables_dir, t) for t in ("api_responses", "web_pages", "landed_files")]
     out = output_dir or job_dir(spark, "kr_list_load", *inputs)
     responses, pages, sources = _responses(spark, tables_dir), _pages(spark, tables_dir), _sources(spark, tables_dir)
-    records, outcome = run_records(responses, pages, sources)
+    records, outcome, cached = run_records(responses, pages, sources, cache_tables=True)
+    api_runs = records.filter(F.col("origin") == "api").select("run_id").distinct()
     books = linked_workbook_records(
-        pages.join(records.filter(F.col("origin") == "api").select("run_id").distinct(), "run_id", "left_anti"),
+        pages.join(api_runs, "run_id", "left_anti"),
         read_table(spark, tables_dir, "landed_files"), sources)
     book_rows = books.select(F.lit(None).cast("long").alias("run_id"), "source",
                              F.lit("workbook").alias("origin"), F.col("file_id").alias("origin_id"),
@@ -183,4 +191,6 @@ def kr_list_load(spark: SparkSession, tables_dir: str, output_dir: str | None =
                .partitionBy("source").parquet(records_path))
     run_manifest(outcome).orderBy("run_id").write.mode("overwrite").json(
         os.path.join(out, "manifest"), ignoreNullFields=False)
+    for df in cached:
+        df.unpersist()
     return spark.read.parquet(records_path)
