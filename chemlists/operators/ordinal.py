@@ -4,17 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# monotonically_increasing_id() keeps the row's place within its partition in
+# the low 33 bits and the partition index above them.
+_ROW_BITS = 33
 
 
 def with_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ord") -> DataFrame:
     """Sort ``df`` by ``order`` and number the rows 1, 2, ... in that order.
 
-    The sort is a distributed range sort; positions are assigned per partition
-    from the partition sizes, so no step gathers the rows into one task.
+    The rows are range-sorted and checkpointed, which fixes their partitions.
+    Each row's place within its partition comes from
+    ``monotonically_increasing_id``; the partition's offset comes from a table
+    of partition sizes, one row per partition (so bounded by the partition
+    count) and broadcast. No step gathers the rows into one task.
     """
-    ordered = df.orderBy(*order)
-    schema = T.StructType([T.StructField(name, T.IntegerType(), False)] + list(ordered.schema.fields))
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (int(pair[1]) + 1,) + tuple(pair[0]))
-    return df.sparkSession.createDataFrame(indexed, schema)
+    ordered = df.orderBy(*order).checkpoint(eager=True)
+    tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
+                            F.monotonically_increasing_id().alias("_mid"))
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("_offset"))
+    numbered = tagged.join(F.broadcast(offsets), "_part", "inner")
+    within = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    ord_col = (F.coalesce(F.col("_offset"), F.lit(0)) + within + 1).cast("int").alias(name)
+    return numbered.select(ord_col, *df.columns).orderBy(name)

@@ -81,5 +81,7 @@ def display_labels(df: DataFrame, title_case: bool = True) -> DataFrame:
 
     This reads only the schema, never the rows.
     """
-    rows = [(i + 1, name, title_label(name, title_case)) for i, name in enumerate(df.columns)]
-    return df.sparkSession.createDataFrame(rows, "ord int, column_name string, label string")
+    rows = [F.struct(F.lit(i + 1).alias("ord"), F.lit(name).alias("column_name"),
+                     F.lit(title_label(name, title_case)).alias("label"))
+            for i, name in enumerate(df.columns)]
+    return df.sparkSession.range(1).select(F.inline(F.array(*rows)))
