@@ -14,7 +14,9 @@ def spread(df: DataFrame, min_partitions: int | None = None, by: Sequence[str] =
     scan task; decoding documents or routing cells is CPU-bound, so such an
     input is spread over the default parallelism first. A large input
     already has more partitions than cores and is left untouched, so no
-    shuffle is added at scale. Counting partitions only plans the scan.
+    shuffle is added at scale. Apply it to a table scan: counting a scan's
+    partitions only plans it, while an input that already contains a shuffle
+    would have its upstream stages run just to be counted.
 
     With ``by``, rows are range-partitioned on those columns instead of
     round-robin, so later writes partitioned by a leading column open few

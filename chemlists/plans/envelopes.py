@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chemlists.session import job_dir
 from chemlists.sources import envelopes as env
-from chemlists.tables import read_table, table_path
+from chemlists.tables import read_documents, table_path
 
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return env.decode_files(read_table(spark, tables_dir, "envelope_files"))
+    return env.decode_files(read_documents(spark, tables_dir, "envelope_files"))
 
 
 def envelope_validate(spark: SparkSession, tables_dir: str) -> DataFrame:

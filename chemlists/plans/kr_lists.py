@@ -16,18 +16,18 @@ from chemlists.sources import api_replies as api
 from chemlists.sources import html_pages as html
 from chemlists.sources import workbooks as wb
 from chemlists.sources import xml_exports as xe
-from chemlists.tables import read_table, table_path
+from chemlists.tables import read_documents, read_table, table_path
 
 # Scraped rows are positioned after their table: table_no * TABLE_STRIDE + row_no.
 TABLE_STRIDE = 1_000_000
 
 
 def _responses(spark, tables_dir):
-    return read_table(spark, tables_dir, "api_responses")
+    return read_documents(spark, tables_dir, "api_responses")
 
 
 def _pages(spark, tables_dir):
-    return read_table(spark, tables_dir, "web_pages")
+    return read_documents(spark, tables_dir, "web_pages")
 
 
 def _sources(spark, tables_dir):
@@ -68,7 +68,7 @@ def download_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def union_list_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """EU export records and API records as one bag, each with its origin."""
-    eu = xe.xml_result_records(read_table(spark, tables_dir, "xml_exports")).select(
+    eu = xe.xml_result_records(read_documents(spark, tables_dir, "xml_exports")).select(
         F.lit("xml").alias("origin"), F.col("doc_id").alias("origin_id"), "source", "position", "fields")
     kr = api.payload_records(_responses(spark, tables_dir)).select(
         F.lit("api").alias("origin"), F.col("response_id").alias("origin_id"), "source", "position", "fields")
@@ -180,7 +180,7 @@ def kr_list_load(spark: SparkSession, tables_dir: str, output_dir: str | None =
     api_runs = records.filter(F.col("origin") == "api").select("run_id").distinct()
     books = linked_workbook_records(
         pages.join(api_runs, "run_id", "left_anti"),
-        read_table(spark, tables_dir, "landed_files"), sources)
+        read_documents(spark, tables_dir, "landed_files"), sources)
     book_rows = books.select(F.lit(None).cast("long").alias("run_id"), "source",
                              F.lit("workbook").alias("origin"), F.col("file_id").alias("origin_id"),
                              F.col("row_no").cast("long").alias("position"), "fields")

@@ -10,7 +10,7 @@ from chemlists.operators import files as fl
 from chemlists.sources import csv_files as csvf
 from chemlists.sources import pdf_files as pdf
 from chemlists.sources import workbooks as wb
-from chemlists.tables import read_table
+from chemlists.tables import read_documents, read_table
 
 DEFAULT_CUTOFF = "2025-01-01 00:00:00"
 
@@ -30,7 +30,7 @@ def newest_complete_file(spark: SparkSession, tables_dir: str,
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "landed_files")
+    return read_documents(spark, tables_dir, "landed_files")
 
 
 def csv_dialect_records(spark: SparkSession, tables_dir: str) -> DataFrame:
