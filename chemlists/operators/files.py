@@ -35,7 +35,12 @@ def new_files(current: DataFrame, earlier: DataFrame) -> DataFrame:
                          F.col("_first.modified_at").alias("first_modified")))
 
 
-def new_files_since(listing: DataFrame, cutoff) -> DataFrame:
+def utc_instant(text: str) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' read as UTC whatever the session time zone."""
+    return F.to_timestamp(F.lit(text.strip() + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+
+
+def new_files_since(listing: DataFrame, cutoff: str) -> DataFrame:
     """Paths first landed at or after ``cutoff``.
 
     The earlier listing is the rows before the cutoff and the current one is
@@ -44,7 +49,7 @@ def new_files_since(listing: DataFrame, cutoff) -> DataFrame:
     """
     first = (listing.groupBy("path")
                     .agg(F.min(F.struct("modified_at", "file_id", "folder")).alias("_first")))
-    return (first.filter(F.col("_first.modified_at") >= F.lit(cutoff).cast("timestamp"))
+    return (first.filter(F.col("_first.modified_at") >= utc_instant(cutoff))
                  .select("path", F.col("_first.folder").alias("folder"),
                          F.col("_first.modified_at").alias("first_modified")))
 
