@@ -259,3 +259,13 @@ SELECT strftime(max({_PARSED_DATE_SQL}), '%Y-%m-%d') AS latest FROM list_records
 CLEAN_CELLS_SQL = "SELECT record_id, " + ", ".join(
     f"CASE WHEN {_strip_sql(c)} IN ('-', '', 'N/A') THEN NULL ELSE {_strip_sql(c)} END AS {c}"
     for c in rec.CELL_COLUMNS) + " FROM list_records"
+
+LIST_SUMMARY_SQL = f"""
+SELECT count(*)::BIGINT AS n_rows,
+       count(DISTINCT substance_name)::BIGINT AS n_substances,
+       (count(*) FILTER (WHERE cas_no IS NOT NULL AND cas_no NOT IN ('', '-')))::BIGINT AS n_with_cas,
+       strftime(max({_PARSED_DATE_SQL}), '%Y-%m-%d') AS latest,
+       (count(*) FILTER (WHERE {_MATCHES_VORAZINE_SQL}))::BIGINT AS hits,
+       count(*)::BIGINT AS total,
+       (count(*) FILTER (WHERE {_MATCHES_VORAZINE_SQL} AND category IN ('svhc', 'annex_xiv')))::BIGINT AS kept
+FROM list_records"""
