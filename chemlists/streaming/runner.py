@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from chemlists.tables import table_path
@@ -36,4 +37,9 @@ def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
 
 
 def has_output(spark: SparkSession, root: str) -> bool:
-    return os.path.isdir(root) and any(n.startswith("batch_id=") for n in os.listdir(root))
+    """Whether any batch has written under ``root``; works for any Hadoop file system."""
+    try:
+        spark.read.parquet(root).schema
+    except AnalysisException:
+        return False
+    return True
