@@ -15,7 +15,7 @@ from chemlists.functions.cas import extract_cas, is_cas_number
 from chemlists.functions.dates import parse_inclusion_date
 from chemlists.functions.search import search_predicate
 from chemlists.operators.ordinal import with_ordinal
-from chemlists.operators.records import SEARCH_COLUMNS, search_and_filter
+from chemlists.operators.records import SEARCH_COLUMNS
 
 # Values that do not count as a CAS entry. 'N/A' and untrimmed text still count.
 NO_CAS_VALUES = ("", "-")
@@ -161,6 +161,3 @@ def substance_list_membership(df: DataFrame, column: str = "cas_no") -> DataFram
                          F.array_sort(F.collect_set("source")).alias("sources"))
                     .withColumn("n_sources", F.size("sources").cast("int")))
 
-
-def kept_rows(df: DataFrame, term: str | None, values: Iterable[str] | None) -> DataFrame:
-    return search_and_filter(df, term, values)

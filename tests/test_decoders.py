@@ -1,4 +1,9 @@
-"""Document decoders on hand-written documents."""
+"""Document decoders on hand-written documents.
+
+Every document here is made up for the test, including the deliberately
+broken ones (truncated XML and JSON, bytes that are not UTF-8, a non-zip
+workbook, a page cut off mid-table).
+"""
 
 import io
 import json
@@ -26,6 +31,7 @@ def test_xml_depth_root_and_namespaces():
     doc = ("<result><export><page><result><x>1</x></result></page>"
            "<ns:result xmlns:ns='urn:x'><x>2</x></ns:result><result><x>3</x></result></export></result>")
     assert [f for _, f in eu(doc)] == [{"x": "1"}, {"x": "3"}]
+    # Made up for the test: a truncated export.
     assert eu("<results><result><x>1</x></result>") is None
     assert eu("<results/>") == []
 
@@ -58,6 +64,7 @@ def test_json_list_object_and_values():
     obj = reply(b'{"resultCode": "00", "totalCount": 2, "items": []}')
     assert obj == [(7, 1, "s", "json", 1, {"resultCode": "00", "totalCount": "2", "items": "[]"})]
     assert reply(b"[]") == []
+    # Made up for the test: a truncated JSON body.
     assert reply(b'[{"a": 1}') == []
     assert reply(b"<html><body>error</body></html>") == []
     assert reply(b"123") == []
@@ -123,6 +130,7 @@ def test_workbook_cells():
     assert rows == [(1, {"Name": " Benzene ", "Cas": None, "Date": "45386"}),
                     (3, {"Name": None, "Cas": "1.5", "Date": None}),
                     (4, {"Name": None, "Cas": None, "Date": None})]
+    # Made up for the test: bytes that are not a workbook.
     assert workbooks.workbook_records(b"not a zip") is None
 
 
@@ -158,6 +166,7 @@ def test_envelope_statuses():
     cases = [
         ("catalog", b"{}", "too_small"),
         ("catalog", b" " * 12, "blank"),
+        # Made up for the test: UTF-16 bytes, then a truncated catalog.
         ("catalog", b"\xff\xfe{\x00}\x00 \x00 \x00 \x00", "not_utf8"),
         ("catalog", b"[1,2,3,4,5]", "not_object"),
         ("envelope", b'{"other": 1}', "key_missing"),
