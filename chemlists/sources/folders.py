@@ -49,3 +49,24 @@ def folder_stream(spark: SparkSession, path: str, glob: str | None = None,
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return as_listing(reader.load(path))
+
+
+def read_export_files(spark: SparkSession, path: str, source: str | None = None,
+                      glob: str = "*.xml") -> DataFrame:
+    """XML export files as rows shaped like the stored exports table.
+
+    ``source`` names the list; by default it is the name of each file's
+    folder. The document stays as bytes, so its own encoding declaration is
+    honoured when it is parsed.
+    """
+    files = read_folder(spark, path, glob)
+    src = F.lit(source) if source else F.regexp_extract("folder", r"([^/]+)$", 1)
+    return files.select(F.col("file_id").alias("doc_id"), src.alias("source"), "path",
+                        "modified_at", F.col("content").alias("xml"))
+
+
+def read_envelope_files(spark: SparkSession, path: str, kind: str, glob: str = "*.json") -> DataFrame:
+    """Stored JSON outputs as rows shaped like the stored envelope table."""
+    files = read_folder(spark, path, glob)
+    return files.select("file_id", "path", F.lit(kind).alias("kind"), "modified_at",
+                        F.col("content").alias("body"))

@@ -63,3 +63,22 @@ def test_csv_export_acceptance(spark):
                                 (404, "text/csv", b"x" * 200)], "status int, ct string, body binary")
     got = [r[0] for r in df.select(api_replies.csv_export_usable(F.col("status"), F.col("ct"), F.col("body"))).collect()]
     assert got == [True, True, False, False]
+
+
+def test_export_and_envelope_files(spark, scratch):
+    from chemlists.sources import envelopes, xml_exports
+    from chemlists.sources.folders import read_envelope_files, read_export_files
+    land(os.path.join(scratch, "eu", "svhc"), "a.xml",
+         '<?xml version="1.0" encoding="ISO-8859-1"?><results><result><name>Éthane</name></result></results>'
+         .encode("latin-1"))
+    # Made up for the test: a truncated export beside a good one.
+    land(os.path.join(scratch, "eu", "svhc"), "b.xml", b"<results><result>")
+    docs = xml_exports.decode_exports(read_export_files(spark, os.path.join(scratch, "eu")))
+    rows = {os.path.basename(r.path): r for r in docs.collect()}
+    assert rows["a.xml"].source == "svhc" and rows["a.xml"].status == "ok"
+    assert rows["a.xml"].records[0].fields == {"name": "Éthane"}
+    assert rows["b.xml"].status == "failed"
+    land(os.path.join(scratch, "kr"), "e.json", b'{"metadata": {"data_type": "mole_data"}, "data": [{"a": 1}]}')
+    decoded = envelopes.decode_files(read_envelope_files(spark, os.path.join(scratch, "kr"), "envelope"))
+    assert [r.fields for r in envelopes.flattened_records(decoded).collect()] == [
+        {"a": "1", "category": "mole_data", "category_description": "mole_data"}]
