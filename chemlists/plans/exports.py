@@ -33,7 +33,7 @@ def records_json_write(spark: SparkSession, tables_dir: str, output_dir: str | N
     records = read_table(spark, tables_dir, "list_records")
     records_path = os.path.join(out, "records")
     write_json_lines(records, records_path, "source", ["record_id"])
-    written = spark.read.text(records_path)
+    written = spark.read.schema("value string, source string").text(records_path)
     present = records.select("source").distinct()
     manifest = (written.join(present, "source", "left_semi")
                        .groupBy("source").agg(F.count(F.lit(1)).alias("item_count")))

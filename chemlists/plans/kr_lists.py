@@ -193,4 +193,4 @@ def kr_list_load(spark: SparkSession, tables_dir: str, output_dir: str | None =
         os.path.join(out, "manifest"), ignoreNullFields=False)
     for df in cached:
         df.unpersist()
-    return spark.read.parquet(records_path)
+    return spark.read.schema(normalised.schema).parquet(records_path)
