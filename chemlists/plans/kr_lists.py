@@ -51,7 +51,8 @@ def html_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def html_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return html.html_links(_pages(spark, tables_dir))
+    return html.html_links(_pages(spark, tables_dir)).select(
+        "page_id", "source", "source_url", "link_no", "href", "url", "title")
 
 
 def data_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,13 +86,15 @@ def records_widen(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame, cache_tables: bool = False):
     """Records of every collection run and the per-run outcome.
 
-    Returns ``(records, outcome, cached)``; ``cached`` lists the DataFrames
-    persisted here, for the caller to unpersist when done. With
-    ``cache_tables`` the decoded page tables are kept too, for callers that
-    consume both the records and the outcome. A run with a usable API reply takes the
-    records of its first usable reply only; the others take the rows of the
-    data tables on their pages. Pages of runs answered by the API are dropped
-    before any HTML is parsed, and only the chosen replies are decoded.
+    A run with a usable API reply takes the records of its first usable reply
+    only, even when that reply holds none; the other runs take the rows of
+    the data tables on their pages. Pages of runs answered by the API are
+    dropped before any HTML is parsed, and only the chosen replies are decoded.
+
+    Returns ``(records, outcome, chosen, cached)``: ``chosen`` has one row per
+    run answered by the API, and ``cached`` lists the DataFrames persisted
+    here for the caller to unpersist. With ``cache_tables`` the decoded page
+    tables are kept too, for callers that consume both records and outcome.
     """
     # The per-reply usability table holds no bodies, so it is small; it is
     # cached because three joins below read it and each would re-parse bodies.
@@ -129,18 +132,18 @@ def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame, cach
                             .otherwise(F.lit("none")).alias("origin"),
                            F.when(F.col("_api"), F.coalesce("_api_n", F.lit(0)))
                             .otherwise(F.coalesce("_web_n", F.lit(0))).cast("long").alias("n_records")))
-    return records, outcome, cached
+    return records, outcome, chosen, cached
 
 
 def kr_api_or_table_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records, _, _ = run_records(_responses(spark, tables_dir), _pages(spark, tables_dir),
-                                _sources(spark, tables_dir))
+    records, _, _, _ = run_records(_responses(spark, tables_dir), _pages(spark, tables_dir),
+                                   _sources(spark, tables_dir))
     return records
 
 
 def source_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, outcome, _ = run_records(_responses(spark, tables_dir), _pages(spark, tables_dir),
-                                _sources(spark, tables_dir))
+    _, outcome, _, _ = run_records(_responses(spark, tables_dir), _pages(spark, tables_dir),
+                                   _sources(spark, tables_dir))
     return outcome
 
 
@@ -152,16 +155,17 @@ def run_manifest(outcome: DataFrame) -> DataFrame:
 
 
 def linked_workbook_records(pages: DataFrame, files: DataFrame, sources: DataFrame) -> DataFrame:
-    """Rows of landed workbooks that a source's pages link to, matched by file name."""
+    """Rows of landed workbooks that a run's pages link to, matched by file name, with the run."""
     links = disc.download_links(html.html_links(pages), sources)
     wanted = (links.filter(F.lower(F.col("url")).rlike(r"\.xlsx([?#].*)?$"))
-                   .select("source", F.regexp_extract("url", r"([^/?#]+)(?:[?#].*)?$", 1).alias("name"))
+                   .select("run_id", "source",
+                           F.regexp_extract("url", r"([^/?#]+)(?:[?#].*)?$", 1).alias("name"))
                    .distinct())
     landed = files.select("file_id", "path", "content",
                           F.regexp_extract("path", r"([^/]+)$", 1).alias("name"))
     matched = landed.join(wanted, "name", "inner")
     recs = wb.workbook_file_records(matched.select("file_id", "path", "content"))
-    return recs.join(matched.select("file_id", "source").distinct(), "file_id", "inner")
+    return recs.join(matched.select("file_id", "run_id", "source").distinct(), "file_id", "inner")
 
 
 def kr_list_load(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -176,12 +180,11 @@ def kr_list_load(spark: SparkSession, tables_dir: str, output_dir: str | None =
     inputs = [table_path(tables_dir, t) for t in ("api_responses", "web_pages", "landed_files")]
     out = output_dir or job_dir(spark, "kr_list_load", *inputs)
     responses, pages, sources = _responses(spark, tables_dir), _pages(spark, tables_dir), _sources(spark, tables_dir)
-    records, outcome, cached = run_records(responses, pages, sources, cache_tables=True)
-    api_runs = records.filter(F.col("origin") == "api").select("run_id").distinct()
+    records, outcome, chosen, cached = run_records(responses, pages, sources, cache_tables=True)
     books = linked_workbook_records(
-        pages.join(api_runs, "run_id", "left_anti"),
+        pages.join(chosen.select("run_id"), "run_id", "left_anti"),
         read_documents(spark, tables_dir, "landed_files"), sources)
-    book_rows = books.select(F.lit(None).cast("long").alias("run_id"), "source",
+    book_rows = books.select("run_id", "source",
                              F.lit("workbook").alias("origin"), F.col("file_id").alias("origin_id"),
                              F.col("row_no").cast("long").alias("position"), "fields")
     normalised = records.unionByName(book_rows).withColumn("fields", disc.normalized_fields(F.col("fields")))

@@ -82,3 +82,20 @@ def test_export_and_envelope_files(spark, scratch):
     decoded = envelopes.decode_files(read_envelope_files(spark, os.path.join(scratch, "kr"), "envelope"))
     assert [r.fields for r in envelopes.flattened_records(decoded).collect()] == [
         {"a": "1", "category": "mole_data", "category_description": "mole_data"}]
+
+
+def test_linked_workbooks_follow_their_run(spark):
+    from chemlists.plans import kr_lists
+    from tests.test_decoders import xlsx
+    book = xlsx('<row r="1"><c r="A1" t="inlineStr"><is><t>물질명</t></is></c></row>'
+                '<row r="2"><c r="A2" t="inlineStr"><is><t>벤젠</t></is></c></row>')
+    pages = spark.createDataFrame(
+        [(1, 7, "mole_data", "https://h.test/list.do", "<a href='/files/list_1.xlsx'>화학물질 목록</a>")],
+        "page_id long, run_id long, source string, url string, html string")
+    files = spark.createDataFrame([(5, "landing/mole_data/1", "landing/mole_data/1/list_1.xlsx", book),
+                                   (6, "landing/mole_data/1", "landing/mole_data/1/other.xlsx", book)],
+                                  "file_id long, folder string, path string, content binary")
+    sources = spark.createDataFrame([("mole_data", ["화학물질"], ["물질명"])],
+                                    "source string, keywords array<string>, expected_columns array<string>")
+    rows = kr_lists.linked_workbook_records(pages, files, sources).collect()
+    assert [(r.file_id, r.run_id, r.source, r.fields) for r in rows] == [(5, 7, "mole_data", {"물질명": "벤젠"})]
