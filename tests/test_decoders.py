@@ -162,6 +162,12 @@ def test_html_links():
     ]
 
 
+def test_link_inside_a_cell_ends_with_the_cell():
+    page = "<table><tr><td><a href='a.xlsx'>list<td>more</a></td></tr></table><a href=b.csv>b</a>"
+    rows = list(html_pages.decode_links(1, "s", "https://h.test/", page))
+    assert [(r[4], r[6]) for r in rows] == [("a.xlsx", "list"), ("b.csv", "b")]
+
+
 def test_envelope_statuses():
     cases = [
         ("catalog", b"{}", "too_small"),
