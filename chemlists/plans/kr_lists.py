@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,7 +82,8 @@ def records_widen(spark: SparkSession, tables_dir: str) -> DataFrame:
                          ["response_id", "position"])
 
 
-def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame, cache_tables: bool = False):
+def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame,
+                page_tables_path: str | None = None):
     """Records of every collection run and the per-run outcome.
 
     A run with a usable API reply takes the records of its first usable reply
@@ -91,15 +91,14 @@ def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame, cach
     the data tables on their pages. Pages of runs answered by the API are
     dropped before any HTML is parsed, and only the chosen replies are decoded.
 
-    Returns ``(records, outcome, chosen, cached)``: ``chosen`` has one row per
-    run answered by the API, and ``cached`` lists the DataFrames persisted
-    here for the caller to unpersist. With ``cache_tables`` the decoded page
-    tables are kept too, for callers that consume both records and outcome.
+    Returns ``(records, outcome, chosen)``; ``chosen`` has one row per run
+    answered by the API. It is checkpointed to the shared folder: three
+    joins read it, and recomputing it would parse every candidate body again.
+    With ``page_tables_path``, the decoded page tables are written there and read
+    back, so the records and the outcome share one parse of the pages and a
+    lost executor costs no re-parse.
     """
-    # The per-reply usability table holds no bodies, so it is small; it is
-    # cached because three joins below read it and each would re-parse bodies.
-    checked = api.usable_replies(responses).persist(StorageLevel.MEMORY_AND_DISK)
-    chosen = resp.first_usable_response(checked)
+    chosen = resp.first_usable_response(api.usable_replies(responses)).checkpoint(eager=True)
     picked = responses.join(chosen.select("response_id"), "response_id", "left_semi")
     api_rows = api.payload_records(picked).select(
         "run_id", "source", F.lit("api").alias("origin"), F.col("response_id").alias("origin_id"),
@@ -107,10 +106,9 @@ def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame, cach
 
     open_pages = pages.join(chosen.select("run_id"), "run_id", "left_anti")
     tables = disc.data_tables(html.page_tables(open_pages), sources)
-    cached = [checked]
-    if cache_tables:
-        tables = tables.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(tables)
+    if page_tables_path is not None:
+        tables.write.mode("overwrite").parquet(page_tables_path)
+        tables = tables.sparkSession.read.schema(tables.schema).parquet(page_tables_path)
     rows = tables.select("run_id", "page_id", "source", "table_no", "headers", "th_texts",
                          F.posexplode("rows").alias("_i", "cells"))
     web_rows = rows.select(
@@ -132,17 +130,17 @@ def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame, cach
                             .otherwise(F.lit("none")).alias("origin"),
                            F.when(F.col("_api"), F.coalesce("_api_n", F.lit(0)))
                             .otherwise(F.coalesce("_web_n", F.lit(0))).cast("long").alias("n_records")))
-    return records, outcome, chosen, cached
+    return records, outcome, chosen
 
 
 def kr_api_or_table_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records, _, _, _ = run_records(_responses(spark, tables_dir), _pages(spark, tables_dir),
+    records, _, _ = run_records(_responses(spark, tables_dir), _pages(spark, tables_dir),
                                    _sources(spark, tables_dir))
     return records
 
 
 def source_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, outcome, _, _ = run_records(_responses(spark, tables_dir), _pages(spark, tables_dir),
+    _, outcome, _ = run_records(_responses(spark, tables_dir), _pages(spark, tables_dir),
                                    _sources(spark, tables_dir))
     return outcome
 
@@ -176,11 +174,13 @@ def kr_list_load(spark: SparkSession, tables_dir: str, output_dir: str | None =
     to landed files by name). Keys are normalised (lower case, spaces to
     '_'). Records are written partitioned by source, replacing only the
     sources written; the manifest lists each run's origin and record count.
+    The decoded tables of the pages read are kept in ``page_tables``.
     """
     inputs = [table_path(tables_dir, t) for t in ("api_responses", "web_pages", "landed_files")]
     out = output_dir or job_dir(spark, "kr_list_load", *inputs)
     responses, pages, sources = _responses(spark, tables_dir), _pages(spark, tables_dir), _sources(spark, tables_dir)
-    records, outcome, chosen, cached = run_records(responses, pages, sources, cache_tables=True)
+    records, outcome, chosen = run_records(responses, pages, sources,
+                                           page_tables_path=os.path.join(out, "page_tables"))
     books = linked_workbook_records(
         pages.join(chosen.select("run_id"), "run_id", "left_anti"),
         read_documents(spark, tables_dir, "landed_files"), sources)
@@ -194,6 +194,4 @@ def kr_list_load(spark: SparkSession, tables_dir: str, output_dir: str | None =
                .partitionBy("source").parquet(records_path))
     run_manifest(outcome).orderBy("run_id").write.mode("overwrite").json(
         os.path.join(out, "manifest"), ignoreNullFields=False)
-    for df in cached:
-        df.unpersist()
     return spark.read.schema(normalised.schema).parquet(records_path)
