@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 REGISTRY_BROADCAST_ROWS = 100_000
 
 
+def registry_is_small(sources: DataFrame, max_rows: int = REGISTRY_BROADCAST_ROWS) -> bool:
+    """True when the registry has at most ``max_rows`` rows, so it and anything
+    with at most one row per source may be broadcast."""
+    return sources.count() <= max_rows
+
+
 def registry_side(sources: DataFrame, max_rows: int = REGISTRY_BROADCAST_ROWS) -> DataFrame:
     """The registry marked for broadcast once its row count is checked to be small."""
-    return F.broadcast(sources) if sources.count() <= max_rows else sources
+    return F.broadcast(sources) if registry_is_small(sources, max_rows) else sources
 
 
 def source_lookup(df: DataFrame, sources: DataFrame,
@@ -24,22 +30,24 @@ def source_lookup(df: DataFrame, sources: DataFrame,
               .drop("_known"))
 
 
-def dataset_manifest(records: DataFrame, sources: DataFrame) -> DataFrame:
+def dataset_manifest(records: DataFrame, sources: DataFrame,
+                     max_rows: int = REGISTRY_BROADCAST_ROWS) -> DataFrame:
     """Per registered source: records, load batches and first/last load time.
 
-    Unregistered sources are dropped by a broadcast semi-join before the
-    aggregation, so the aggregate has at most one row per registered source
-    and can itself be broadcast back onto the registry.
+    Unregistered sources are dropped by a semi-join before the aggregation,
+    so the aggregate has at most one row per registered source. When the
+    registry's row count is within ``max_rows``, both the registry keys and
+    that aggregate are broadcast; otherwise both joins shuffle.
     """
-    reg_keys = registry_side(sources.select("source"))
-    per_source = (records.join(reg_keys, "source", "left_semi")
+    mark = F.broadcast if registry_is_small(sources, max_rows) else (lambda df: df)
+    per_source = (records.join(mark(sources.select("source")), "source", "left_semi")
                          .groupBy("source")
                          .agg(F.count(F.lit(1)).alias("item_count"),
                               F.count_distinct("batch_id").alias("n_batches"),
                               F.min("loaded_at").alias("first_loaded"),
                               F.max("loaded_at").alias("last_loaded")))
     return (sources.select("source", "name", "base_url")
-                   .join(F.broadcast(per_source), "source", "left")
+                   .join(mark(per_source), "source", "left")
                    .select("source", "name", "base_url",
                            F.coalesce("item_count", F.lit(0)).cast("long").alias("item_count"),
                            F.coalesce("n_batches", F.lit(0)).cast("long").alias("n_batches"),
