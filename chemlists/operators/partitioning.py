@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None, by: Sequence[str] = ()) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Repartition ``df`` only when it has fewer partitions than cores.
 
     A small stored table is often a single Parquet row group and so a single
@@ -17,12 +15,8 @@ def spread(df: DataFrame, min_partitions: int | None = None, by: Sequence[str] =
     shuffle is added at scale. Apply it to a table scan: counting a scan's
     partitions only plans it, while an input that already contains a shuffle
     would have its upstream stages run just to be counted.
-
-    With ``by``, rows are range-partitioned on those columns instead of
-    round-robin, so later writes partitioned by a leading column open few
-    files per task, while a very large key value still splits by range.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartitionByRange(target, *by) if by else df.repartition(target)
+    return df.repartition(target)

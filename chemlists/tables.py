@@ -24,9 +24,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_documents(spark: SparkSession, tables_dir: str, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+def read_documents(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a table of documents to decode, spread over the cores when it is small.
 
     Filters placed after the spread are still pushed into the scan.
     """
-    return spread(read_table(spark, tables_dir, name), by=by)
+    return spread(read_table(spark, tables_dir, name))
