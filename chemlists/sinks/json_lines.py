@@ -55,21 +55,24 @@ def write_json_lines(df: DataFrame, path: str, partition: str = "source",
                      order: Sequence[str] = (), ascii_values: Iterable[str] = ASCII_SOURCES) -> None:
     """Write JSON lines under ``path/<partition>=<value>/``, replacing only those partitions.
 
-    Rows are range-partitioned on (partition, order) and sorted, so a very
-    large source is split across several files and a rerun writes the same
-    contents. Only the rows of ``ascii_values`` pass through Python, to have
-    their non-ASCII characters escaped; the others stay in the JVM.
+    Rows are rebalanced on ``partition`` and sorted by (partition, order)
+    within each task: a source's rows meet in few tasks, so the file count
+    follows the sources, and adaptive execution splits a very large source
+    over several tasks. Unlike a range repartition this needs no sampling
+    pass over the input. Only the rows of ``ascii_values`` pass through
+    Python, to have their non-ASCII characters escaped; the others stay in
+    the JVM.
     """
     ascii_values = list(ascii_values)
     sort_cols = [partition, *order]
     escaped = F.coalesce(F.col(partition).isin(*ascii_values), F.lit(False)) if ascii_values else F.lit(False)
     line = json_line(df.columns)
-    plain = (df.filter(~escaped).repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+    plain = (df.filter(~escaped).hint("rebalance", partition).sortWithinPartitions(*sort_cols)
                .select(F.col(partition), line.alias("value")))
     parts = plain
     if ascii_values:
         ship_package(df.sparkSession)
-        ascii_rows = (df.filter(escaped).repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+        ascii_rows = (df.filter(escaped).hint("rebalance", partition).sortWithinPartitions(*sort_cols)
                         .select(F.col(partition), ascii_json(line, F.lit(True)).alias("value")))
         parts = ascii_rows.unionByName(plain)
     (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
