@@ -9,10 +9,12 @@ Workbooks are written with the standard library (zip + XML).
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import re
 import zipfile
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from xml.sax.saxutils import escape
 
@@ -84,12 +86,14 @@ def _cell(ref: str, v) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{_cell_text(str(v))}</t></is></c>'
 
 
-def write_workbook(path: str, header: list[str], rows: list, sheet: str = "Data",
-                   attempt: str = "0") -> None:
+def write_workbook(path: str, header: list[str], rows: Iterable, sheet: str = "Data",
+                   attempt: str = "0") -> int:
     """Write one single-sheet workbook: header row, then ``rows``; nulls are empty cells.
 
-    The workbook is built under an attempt-specific name and moved into place,
-    so a retried or speculative task never leaves a half-written file.
+    Rows are streamed into the sheet as they come, so memory does not grow
+    with the sheet. The workbook is built under an attempt-specific name and
+    moved into place, so a retried or speculative task never leaves a
+    half-written file. Returns the number of data rows written.
     """
     letters = [_column_letters(i) for i in range(len(header))]
     tmp = f"{path}.attempt-{attempt}"
@@ -102,11 +106,13 @@ def write_workbook(path: str, header: list[str], rows: list, sheet: str = "Data"
             f.write(b'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                     b'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
                     b'<sheetData>')
-            for r, values in enumerate([header] + rows, 1):
+            r = 0
+            for r, values in enumerate(itertools.chain([header], rows), 1):
                 cells = "".join(_cell(f"{letters[i]}{r}", v) for i, v in enumerate(values))
                 f.write(f'<row r="{r}">{cells}</row>'.encode("utf-8"))
             f.write(b"</sheetData></worksheet>")
     os.replace(tmp, path)
+    return r - 1
 
 
 @dataclass
@@ -130,22 +136,15 @@ class WorkbookWriter(DataSourceWriter):
         part = ctx.partitionId()
         attempt = f"{ctx.stageId()}-{ctx.taskAttemptId()}"
         os.makedirs(self.folder, exist_ok=True)
-        files, chunk, n, total = [], [], 0, 0
-
-        def flush():
+        files, total = [], 0
+        rows = iter(iterator)
+        # Each workbook takes the next sheet-full of rows straight from the
+        # task's iterator; a partition with no rows writes no file.
+        for first in rows:
             name = os.path.join(self.folder, f"{self.prefix}-{part:05d}-{len(files):03d}.xlsx")
-            write_workbook(name, self.columns, chunk, self.sheet, attempt)
+            sheet_rows = itertools.chain([first], itertools.islice(rows, self.limit - 1))
+            total += write_workbook(name, self.columns, (list(r) for r in sheet_rows), self.sheet, attempt)
             files.append(name)
-
-        for row in iterator:
-            chunk.append(list(row))
-            n += 1
-            total += 1
-            if n == self.limit:
-                flush()
-                chunk, n = [], 0
-        if chunk:
-            flush()
         return WorkbookCommit(files=files, rows=total)
 
     def commit(self, messages):

@@ -88,6 +88,13 @@ def test_workbooks_round_trip_and_split(spark, scratch):
     assert by_id[4]["substance_name"] == "name 4"
 
 
+def test_workbooks_with_full_sheets_only(spark, scratch):
+    df = spark.createDataFrame([(i, f"name {i}") for i in range(6)], "record_id long, substance_name string")
+    path = write_workbooks(df.coalesce(1), scratch, "full_sheets", ["record_id"], rows_per_sheet=3)
+    books = sorted(glob.glob(os.path.join(path, "*.xlsx")))
+    assert [len(workbook_records(open(b, "rb").read())) for b in books] == [3, 3]
+
+
 def test_export_rows_match_search_and_filter(spark, sf001, scratch):
     rows = exports.records_csv_export(spark, sf001, output_dir=scratch)
     kept = read_table(spark, sf001, "list_records").filter(
