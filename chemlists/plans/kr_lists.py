@@ -76,8 +76,12 @@ def union_list_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def records_widen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """API records as a wide table: one column per key, in first-seen order."""
-    recs = api.payload_records(_responses(spark, tables_dir))
+    """API records as a wide table: one column per key, in first-seen order.
+
+    The replies are decoded once and checkpointed to the shared folder; the
+    key discovery and the wide projection both read that copy.
+    """
+    recs = api.payload_records(_responses(spark, tables_dir)).checkpoint(eager=True)
     return widen_records(recs, ["response_id", "run_id", "source", "position"], "fields",
                          ["response_id", "position"])
 
