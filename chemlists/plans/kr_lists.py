@@ -86,8 +86,14 @@ def records_widen(spark: SparkSession, tables_dir: str) -> DataFrame:
                          ["response_id", "position"])
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back, cutting its lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame,
-                page_tables_path: str | None = None):
+                work_dir: str | None = None):
     """Records of every collection run and the per-run outcome.
 
     A run with a usable API reply takes the records of its first usable reply
@@ -98,21 +104,23 @@ def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame,
     Returns ``(records, outcome, chosen)``; ``chosen`` has one row per run
     answered by the API. It is checkpointed to the shared folder: three
     joins read it, and recomputing it would parse every candidate body again.
-    With ``page_tables_path``, the decoded page tables are written there and read
-    back, so the records and the outcome share one parse of the pages and a
-    lost executor costs no re-parse.
+    With ``work_dir``, the decoded API records and page tables are written
+    under it (``api_records``, ``page_tables``) and read back, so the records
+    and the outcome share one parse of each reply and page, and a lost
+    executor costs no re-parse.
     """
     chosen = resp.first_usable_response(api.usable_replies(responses)).checkpoint(eager=True)
     picked = responses.join(chosen.select("response_id"), "response_id", "left_semi")
     api_rows = api.payload_records(picked).select(
         "run_id", "source", F.lit("api").alias("origin"), F.col("response_id").alias("origin_id"),
         F.col("position").cast("long").alias("position"), "fields")
+    if work_dir is not None:
+        api_rows = _written(api_rows, os.path.join(work_dir, "api_records"))
 
     open_pages = pages.join(chosen.select("run_id"), "run_id", "left_anti")
     tables = disc.data_tables(html.page_tables(open_pages), sources)
-    if page_tables_path is not None:
-        tables.write.mode("overwrite").parquet(page_tables_path)
-        tables = tables.sparkSession.read.schema(tables.schema).parquet(page_tables_path)
+    if work_dir is not None:
+        tables = _written(tables, os.path.join(work_dir, "page_tables"))
     rows = tables.select("run_id", "page_id", "source", "table_no", "headers", "th_texts",
                          F.posexplode("rows").alias("_i", "cells"))
     web_rows = rows.select(
@@ -178,13 +186,13 @@ def kr_list_load(spark: SparkSession, tables_dir: str, output_dir: str | None =
     to landed files by name). Keys are normalised (lower case, spaces to
     '_'). Records are written partitioned by source, replacing only the
     sources written; the manifest lists each run's origin and record count.
-    The decoded tables of the pages read are kept in ``page_tables``.
+    The decoded API records and page tables are kept under ``decoded``.
     """
     inputs = [table_path(tables_dir, t) for t in ("api_responses", "web_pages", "landed_files")]
     out = output_dir or job_dir(spark, "kr_list_load", *inputs)
     responses, pages, sources = _responses(spark, tables_dir), _pages(spark, tables_dir), _sources(spark, tables_dir)
     records, outcome, chosen = run_records(responses, pages, sources,
-                                           page_tables_path=os.path.join(out, "page_tables"))
+                                           work_dir=os.path.join(out, "decoded"))
     books = linked_workbook_records(
         pages.join(chosen.select("run_id"), "run_id", "left_anti"),
         read_documents(spark, tables_dir, "landed_files"), sources)
