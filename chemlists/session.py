@@ -109,8 +109,10 @@ def ship_package(spark: SparkSession) -> None:
 
     Decoders run as Python on the executors and are pickled by module name, so
     the package travels with the job as a zipped py-file, the same as
-    ``--py-files``. Set ``chemlists.shipPackage=false`` when it is installed
-    on the cluster already.
+    ``--py-files``. The zip is staged on the driver only; Spark's file server
+    hands it to each executor, so no executor reads the driver's disk and no
+    job data goes through that folder. Set ``chemlists.shipPackage=false``
+    when the package is installed on the cluster already.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
