@@ -48,3 +48,26 @@ def test_results_do_not_depend_on_partitioning(spark, rows, parts):
     assert kept.count() == sum(1 for c, _ in rows if c == "svhc")
     union = df.unionByName(df)
     assert union.count() == 2 * df.count()
+
+
+replies = st.lists(
+    st.tuples(st.sampled_from([0, 0, 0, 0, 1, 2]),          # run 0 holds most replies
+              st.integers(min_value=0, max_value=3),        # endpoint priority
+              st.booleans()),                               # usable
+    min_size=1, max_size=40)
+
+
+@settings(max_examples=10)
+@given(replies, st.integers(min_value=1, max_value=8))
+def test_first_usable_reply_with_a_hot_run_matches_python(spark, rows, parts):
+    from chemlists.operators.responses import first_usable_response
+    data = [(i, run, f"src{run}", f"e{prio}", prio, ok) for i, (run, prio, ok) in enumerate(rows)]
+    df = spark.createDataFrame(
+        data, "response_id long, run_id long, source string, endpoint string, priority int, usable boolean")
+    got = {r.run_id: (r.priority, r.response_id)
+           for r in first_usable_response(df.repartition(parts)).collect()}
+    want = {}
+    for rid, run, _, _, prio, ok in data:
+        if ok and (run not in want or (prio, rid) < want[run]):
+            want[run] = (prio, rid)
+    assert got == want
