@@ -71,3 +71,33 @@ def test_first_usable_reply_with_a_hot_run_matches_python(spark, rows, parts):
         if ok and (run not in want or (prio, rid) < want[run]):
             want[run] = (prio, rid)
     assert got == want
+
+
+listings = st.lists(
+    st.tuples(st.sampled_from(["f0", "f0", "f0", "f1", "f2"]),                 # folder f0 holds most files
+              st.sampled_from(["a.csv", "b.xlsx", "c.xlsx", "d.pdf", "e.csv.part", "f.xlsx.crdownload"]),
+              st.integers(min_value=0, max_value=3)),                          # modification time, ties likely
+    min_size=1, max_size=30)
+
+
+@settings(max_examples=10)
+@given(listings, st.integers(min_value=1, max_value=8))
+def test_newest_complete_file_with_a_hot_folder_matches_python(spark, rows, parts):
+    import datetime
+
+    from chemlists.operators.files import newest_complete_file
+    base = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
+    data = [(i, folder, f"{folder}/{name}", base + datetime.timedelta(hours=t), 10)
+            for i, (folder, name, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "file_id long, folder string, path string, modified_at timestamp, length long")
+    got = {r.folder: r.file_id for r in newest_complete_file(df.repartition(parts)).collect()}
+    want = {}
+    for folder in {d[1] for d in data}:
+        files = [d for d in data if d[1] == folder]
+        if any(d[2].endswith((".crdownload", ".part", ".tmp")) for d in files):
+            continue
+        data_files = [d for d in files if d[2].endswith((".xlsx", ".csv"))]
+        if data_files:
+            best = min(data_files, key=lambda d: (-d[3].timestamp(), d[2], d[0]))
+            want[folder] = best[0]
+    assert got == want
