@@ -101,3 +101,18 @@ def test_newest_complete_file_with_a_hot_folder_matches_python(spark, rows, part
             best = min(data_files, key=lambda d: (-d[3].timestamp(), d[2], d[0]))
             want[folder] = best[0]
     assert got == want
+
+
+@settings(max_examples=10)
+@given(st.lists(st.lists(st.sampled_from(["a", "B", "b", "c d", ""]), max_size=4, unique=True), min_size=1, max_size=25),
+       st.integers(min_value=1, max_value=8))
+def test_widened_key_order_does_not_depend_on_partitioning(spark, key_lists, parts):
+    from chemlists.operators.widen import key_order
+    df = (spark.createDataFrame([(i, ks) for i, ks in enumerate(key_lists)], "rid long, ks array<string>")
+               .select("rid", F.map_from_arrays("ks", F.transform("ks", lambda k: F.upper(k))).alias("fields")))
+    want = []
+    for ks in key_lists:
+        for k in ks:
+            if k not in want:
+                want.append(k)
+    assert key_order(df.repartition(parts), "fields", ["rid"]) == want
