@@ -56,6 +56,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return spark.sparkContext.getCheckpointDir() or target
 
 
+def shared_uri(spark: SparkSession) -> str:
+    """The shared folder as Spark's readers and writers take it, with its scheme if it has one."""
+    ensure_checkpoint_dir(spark)
+    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    return (root or os.path.dirname(spark.sparkContext.getCheckpointDir().rstrip("/"))).rstrip("/")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
