@@ -14,11 +14,12 @@ between, is encoded as one piece of its own.
 
 from __future__ import annotations
 
-import os
+import json
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -29,6 +30,9 @@ CHUNK_BYTES = 512
 #: Bytes of chunks and ids that a worker keeps at most.
 STORE_BYTES = 64_000_000
 
+#: How byte-level BPE splits a text before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
@@ -58,45 +62,55 @@ def pieces(text: bytes) -> list[bytes]:
     return [text[a:b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
 
 
+def load_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a tokenizer file in the tokenizers library's JSON format.
+
+    Such a file writes each byte of a token as a printable character: those that are
+    printable in Latin-1 as themselves, the others in order from U+0100 on. A token's id is its merge rank.
+    """
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    split = content["pre_tokenizer"] or {}
+    if content["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space"):
+        raise ValueError(f"{path} is not a plain byte-level BPE")
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(printable))
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
+    ranks = {bytes(byte[c] for c in token): rank for token, rank in content["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+
 class ChunkStore:
     """Encodes pieces, and keeps the ids of recent ones within a number of bytes."""
 
     def __init__(self, path: str, most_bytes: int = STORE_BYTES):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process for each core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.encoding = load_encoding(path)
         self.most = most_bytes // 2
         self.new: dict[bytes, np.ndarray] = {}
         self.old: dict[bytes, np.ndarray] = {}
         self.held = self.encoded = self.reused = 0
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        cut = [pieces(t) for t in texts]
-        known: dict[bytes, np.ndarray] = {}
-        missing: dict[bytes, None] = {}
-        for piece in (p for text in cut for p in text):
-            if piece in known or piece in missing:
-                self.reused += 1
-            elif (ids := self.new.get(piece)) is not None or (ids := self.old.get(piece)) is not None:
-                known[piece] = ids
-                self.reused += 1
+    def ids(self, piece: bytes) -> np.ndarray:
+        ids = self.new.get(piece)
+        if ids is None:
+            ids = self.old.get(piece)
+            if ids is None:
+                ids = self.encoding.encode_to_numpy(piece.decode(), allowed_special="all").astype(np.int32)
+                self.encoded += 1
             else:
-                missing[piece] = None
-        names = list(missing)
-        self.encoded += len(names)
-        for i in range(0, len(names), 1024):
-            part = names[i:i + 1024]
-            done = self.tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False)
-            for piece, encoding in zip(part, done):
-                known[piece] = ids = np.array(encoding.ids, np.int32)
-                self.held += len(piece) + ids.nbytes + 200
-                self.new[piece] = ids
-                if self.held > self.most:
-                    self.old, self.new, self.held = self.new, {}, 0
-        return [np.concatenate([known[p] for p in text]) if text else np.empty(0, np.int32) for text in cut]
+                self.reused += 1
+            self.held += len(piece) + ids.nbytes + 200
+            self.new[piece] = ids
+            if self.held > self.most:
+                self.old, self.new, self.held = self.new, {}, 0
+        else:
+            self.reused += 1
+        return ids
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        none = np.empty(0, np.int32)
+        return [np.concatenate([none, *map(self.ids, pieces(text))]) for text in texts]
 
 
 @lru_cache(maxsize=2)
@@ -104,20 +118,6 @@ def _store(path: str) -> ChunkStore:
     return ChunkStore(path)
 
 
-def _slices(texts: pa.Array, most: int = 4_000_000):
-    """Runs of rows whose texts have about ``most`` bytes together."""
-    run, size = [], 0
-    for value in texts:
-        text = (value.as_py() or "").encode("utf-8", "replace")
-        run.append(text)
-        size += len(text)
-        if size > most:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
-
-
 def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """``docs`` plus ``ids`` (array of int): each whole text as the tokenizer file encodes it.
 
@@ -126,8 +126,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     ids. A column named ids is replaced. ``tokenizer`` is read on each executor.
     """
     def ids(texts: pa.Array) -> list[pa.Array]:
-        store = _store(tokenizer)
-        rows = [row for run in _slices(texts) for row in store.encode(run)]
+        rows = _store(tokenizer).encode([(t.as_py() or "").encode("utf-8", "replace") for t in texts])
         ends = np.cumsum([0, *map(len, rows)])
         values = np.concatenate(rows) if rows else np.empty(0, np.int32)
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))]
@@ -138,7 +137,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
 def decode(docs: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
     """``docs`` plus ``decoded``: the text of each row's ids, special tokens included; null ids give an empty text."""
     def texts(values: pa.Array) -> list[pa.Array]:
-        library = _store(tokenizer).tokenizer
-        return [pa.array([library.decode(v.as_py() or [], skip_special_tokens=False) for v in values], pa.string())]
+        decode_bytes = _store(tokenizer).encoding.decode_bytes
+        return [pa.array([decode_bytes(v.as_py() or []).decode("utf-8", "replace") for v in values], pa.string())]
 
     return add_by_batch(docs, ids, [T.StructField("decoded", T.StringType())], texts)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,10 @@ from chemlists.session import ship_package
 BROADCAST_IDS = 500_000
 
 
+# Bytes (or list elements) of the source column that are worked on at once in a task.
+SLICE = 8_000_000
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores in front until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}
@@ -32,8 +38,8 @@ def add_by_batch(df: DataFrame, source: str, fields: list[T.StructField],
                  compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
     """``df`` plus ``fields``, computed from the column ``source`` by Arrow batches.
 
-    ``compute`` gets one column of a batch and returns one array per field. It
-    is called once per batch; a field that ``df`` has already is replaced.
+    ``compute`` gets the column's values for some rows, about :data:`SLICE` bytes or one
+    longer value, and returns one array per field. A field that ``df`` has already is replaced.
     """
     ship_package(df.sparkSession)
     names = {f.name.lower() for f in fields}
@@ -44,7 +50,7 @@ def add_by_batch(df: DataFrame, source: str, fields: list[T.StructField],
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole)):
             made = compute(batch.column(batch.num_columns - 1))
             own = [batch.column(i).cast(arrow.field(i).type) for i in range(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays([*own, *made], names=[f.name for f in schema.fields])
@@ -52,6 +58,19 @@ def add_by_batch(df: DataFrame, source: str, fields: list[T.StructField],
     return shown.mapInArrow(run, schema)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows whose last column has about :data:`SLICE` bytes or elements."""
+    values = batch.column(batch.num_columns - 1)
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    ends = pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False).cumsum(dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + SLICE, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def without_ids(df: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     """The rows of ``df`` whose ``key`` is not in ``dropped``; a null key stays.
 
