@@ -28,7 +28,7 @@ from chemlists.llm.rows import add_by_batch
 #: Mean bytes of a chunk: a power of two.
 CHUNK_BYTES = 512
 #: Bytes of chunks and ids that a worker keeps at most.
-STORE_BYTES = 64_000_000
+STORE_BYTES = 32_000_000
 
 #: How byte-level BPE splits a text before it merges bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
