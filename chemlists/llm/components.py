@@ -26,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
     checkpointed, so a lost executor costs one round at most. Only one figure a round reaches the driver.
     """
     mark = F.bit_xor(F.xxhash64("a", "b"))
-    links = links.select("a", "b").where(F.col("a") != F.col("b")).distinct()
+    links = links.select("a", "b").where(F.col("a") != F.col("b")).distinct().checkpoint()  # each round reads them six times
     before = None
     while True:
         links = _towards_smallest(_towards_smallest(links, larger=True), larger=False).checkpoint()
