@@ -27,6 +27,8 @@ TOKEN_LEAST = 20
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}+" % TOKEN_LEAST
 #: A token is reported when random is e^12 times likelier: random strings are rare among long tokens.
 LEAST_RATIO = 12.0
+#: What an unseen pair counts: any can come in a random string, few in an identifier.
+UNSEEN = {True: 1.0, False: 0.1}
 _CODES = 128
 
 
@@ -57,8 +59,8 @@ def spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
 def train(samples: DataFrame) -> list[float]:
     """The log-likelihood ratio of each pair of ASCII characters, from (value, random) rows.
 
-    Only the counts of pairs reach the driver: 2 x 128 x 128 at most. One is
-    added to each count among characters that tokens have, so an unseen pair is neutral.
+    Only the counts of pairs reach the driver: 2 x 128 x 128 at most. Counts of characters
+    that tokens have are raised by :data:`UNSEEN`, so no pair is impossible.
     """
     chars = F.split("value", "")
     pairs = (samples.where(F.length("value") > 1)
@@ -72,9 +74,9 @@ def train(samples: DataFrame) -> list[float]:
     used = [c for c in range(_CODES) if chr(c).isalnum() or chr(c) in "+/_-=."]
     ratio = [0.0] * _CODES ** 2
     for a in used:
-        total = {k: sum(v[a * _CODES + b] + 1 for b in used) for k, v in counts.items()}
+        total = {k: sum(v[a * _CODES + b] + UNSEEN[k] for b in used) for k, v in counts.items()}
         for b in used:
-            chance = {k: (v[a * _CODES + b] + 1) / total[k] for k, v in counts.items()}
+            chance = {k: (v[a * _CODES + b] + UNSEEN[k]) / total[k] for k, v in counts.items()}
             ratio[a * _CODES + b] = round(math.log(chance[True] / chance[False]), 4)
     return ratio
 
