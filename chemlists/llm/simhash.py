@@ -112,7 +112,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     groups = components(linked_fingerprints(classes))
     joined = (classes.join(groups, classes["fingerprint"] == groups["node"], "left")
                      .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
-    smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Stored first, so that the join below gets an exchange on each side and Spark may split a large group.
+    smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id")).checkpoint()
     named = joined.join(smallest, "component").select("fingerprint", "component_id").checkpoint()
     return (marked.join(named, "fingerprint")
                   .select(F.col("_id").alias(key), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
