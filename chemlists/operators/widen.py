@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Widening beyond this many distinct keys is refused rather than truncated:
-# such a table is better kept as key-value records.
-MAX_WIDE_COLUMNS = 2000
-
 
 def key_order(records: DataFrame, fields: str, order: Sequence[str]) -> list[str]:
     """Distinct keys in first-seen order: by record ``order``, then position in the record.
@@ -21,10 +17,7 @@ def key_order(records: DataFrame, fields: str, order: Sequence[str]) -> list[str
     first = (keyed.groupBy("_key")
                   .agg(F.min(F.struct(*order, "_k_pos")).alias("_first"))
                   .orderBy("_first"))
-    rows = first.select("_key").limit(MAX_WIDE_COLUMNS + 1).collect()
-    if len(rows) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"more than {MAX_WIDE_COLUMNS} distinct keys; keep these records as maps")
-    return [r["_key"] for r in rows]
+    return [r["_key"] for r in first.select("_key").collect()]
 
 
 def column_names(keys: Sequence[str], taken: Sequence[str]) -> list[str]:

@@ -45,10 +45,9 @@ def test_a_key_named_like_a_kept_column_gets_its_own_name(spark):
     assert tuple(wide.collect()[0]) == (1, 1, "x", "y")
 
 
-def test_too_many_keys_is_refused_not_truncated(spark):
-    fields = {f"k{i}": "v" for i in range(widen.MAX_WIDE_COLUMNS + 1)}
-    with pytest.raises(ValueError):
-        widen.widen_records(_records(spark, [(1, 1, fields)]), KEEP, "fields")
+def test_thousands_of_keys_all_become_columns(spark):
+    fields = {f"k{i}": "v" for i in range(2001)}
+    assert len(widen.widen_records(_records(spark, [(1, 1, fields)]), KEEP, "fields").columns) == len(KEEP) + 2001
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
