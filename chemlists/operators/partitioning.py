@@ -5,18 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Repartition ``df`` only when it has fewer partitions than cores.
+# A table beyond this size has row groups enough to share out, and moving it would cost more than it gains.
+SPREAD_BYTES = 512 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of the size of ``df``: for a table scan, that of its files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None, most_bytes: int = SPREAD_BYTES) -> DataFrame:
+    """Repartition ``df`` only when it is small and has fewer partitions than cores.
 
     A small stored table is often a single Parquet row group and so a single
     scan task; decoding documents or routing cells is CPU-bound, so such an
-    input is spread over the default parallelism first. A large input
-    already has more partitions than cores and is left untouched, so no
+    input is spread over the default parallelism first. An input over
+    ``most_bytes`` is left untouched, however many cores there are, so no
     shuffle is added at scale. Apply it to a table scan: counting a scan's
     partitions only plans it, while an input that already contains a shuffle
     would have its upstream stages run just to be counted.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if estimated_bytes(df) > most_bytes or df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)

@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A registry is one row per collected list; beyond this many rows it is
-# treated as data and joined without a broadcast.
+from chemlists.operators.partitioning import estimated_bytes
+
+# A registry is one row per collected list; beyond this many rows or bytes of
+# files it is treated as data and joined without a broadcast.
 REGISTRY_BROADCAST_ROWS = 100_000
+REGISTRY_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def registry_is_small(sources: DataFrame, max_rows: int = REGISTRY_BROADCAST_ROWS) -> bool:
-    """True when the registry has at most ``max_rows`` rows, so it and anything
+    """True when the registry is small in rows and bytes, so it and anything
     with at most one row per source may be broadcast."""
-    return sources.count() <= max_rows
+    return estimated_bytes(sources) <= REGISTRY_BROADCAST_BYTES and sources.count() <= max_rows
 
 
 def registry_side(sources: DataFrame, max_rows: int = REGISTRY_BROADCAST_ROWS) -> DataFrame:
