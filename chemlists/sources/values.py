@@ -4,8 +4,21 @@ from __future__ import annotations
 
 import json
 import math
+import re
+import sys
 import xml.etree.ElementTree as ET
 
+# JSON sets no limit to the digits of a number; Python does unless told otherwise.
+sys.set_int_max_str_digits(0)
+
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+_XML_ENCODING = re.compile(rb"""\A(?:\xef\xbb\xbf)?\s*<\?xml[^>]*?\sencoding\s*=\s*["']([A-Za-z0-9._-]+)["'][^>]*\?>""")
+
+
+def storable(text: str) -> str:
+    """``text`` with each half of a broken escape pair, which UTF-8 cannot hold, as U+FFFD."""
+    return text if text.isascii() else _LONE_SURROGATE.sub("\ufffd", text)
+
 
 def json_text(v):
     """A JSON value as a field: strings as is, scalars as JSON text, nested as compact JSON.
@@ -15,18 +28,18 @@ def json_text(v):
     if v is None:
         return None
     if isinstance(v, str):
-        return v
+        return storable(v)
     if isinstance(v, bool):
         return "true" if v else "false"
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (int, float)):
         return json.dumps(v)
-    return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+    return storable(json.dumps(v, ensure_ascii=False, separators=(",", ":")))
 
 
 def json_fields(obj: dict) -> dict:
-    return {str(k): json_text(v) for k, v in obj.items()}
+    return {storable(str(k)): json_text(v) for k, v in obj.items()}
 
 
 def parse_json_bytes(body):
@@ -41,12 +54,21 @@ def parse_json_bytes(body):
 
 
 def parse_xml(doc):
-    """Parse an XML document (text or bytes); the root element or None when malformed."""
+    """Parse an XML document (text or bytes); the root element or None when malformed.
+
+    Bytes in an encoding that the parser lacks, such as the Korean ones, are decoded first; one that
+    nobody knows makes the document malformed.
+    """
     if doc is None:
         return None
     try:
+        if not isinstance(doc, str) and (declared := _XML_ENCODING.match(doc)):
+            name = declared[1].decode()
+            if name.lower() not in ("utf-8", "utf-16", "us-ascii", "iso-8859-1"):
+                # Korean servers call the larger code page by the smaller one's name.
+                doc = doc[declared.end():].decode("cp949" if name.lower() in ("euc-kr", "ks_c_5601-1987") else name)
         return ET.fromstring(doc)
-    except (ET.ParseError, ValueError):
+    except (ET.ParseError, ValueError, LookupError):
         return None
 
 
