@@ -53,23 +53,25 @@ def validate(kind: str, body: bytes | None):
 
 
 def _int_or_none(v):
-    return v if type(v) is int else None
+    return v if type(v) is int and -(2**63) <= v < 2**63 else None
 
 
-def _records(data, category, description):
+def _records(data, category, description, named):
+    """Object records of a list; ``named`` adds the list's category to their fields."""
     out = []
     if not isinstance(data, list):
         return out
     for pos, el in enumerate(data, 1):
         if isinstance(el, dict):
             fields = json_fields(el)
-            fields["category"] = category
-            fields["category_description"] = description
+            if named:
+                fields["category"] = category
+                fields["category_description"] = description
             out.append({"position": pos, "fields": fields})
     return out
 
 
-def _list_entry(key, meta, data, list_type, category, description):
+def _list_entry(key, meta, data, list_type, category, description, named=True):
     meta = meta if isinstance(meta, dict) else {}
     return {
         "list_key": key,
@@ -80,7 +82,7 @@ def _list_entry(key, meta, data, list_type, category, description):
         "has_data": isinstance(data, list),
         "category": category,
         "category_description": description,
-        "records": _records(data, category, description),
+        "records": _records(data, category, description, named),
     }
 
 
@@ -100,7 +102,8 @@ def read_lists(kind: str, value: dict) -> list[dict]:
         meta = value.get("metadata")
         meta = meta if isinstance(meta, dict) else {}
         data_type = json_text(meta.get("data_type"))
-        lists.append(_list_entry(data_type, meta, value.get("data"), data_type, data_type, data_type))
+        lists.append(_list_entry(data_type, meta, value.get("data"), data_type, data_type, data_type,
+                                 named=False))
     return lists
 
 
