@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 
 from chemlists.session import ship_package
 
-# Output rows buffered before a batch is handed back to Spark.
+# Output rows, and about how many bytes of them, are buffered before a batch is handed back to Spark.
 FLUSH_ROWS = 4096
+FLUSH_BYTES = 16_000_000
 
 
 def arrow_type(dt: T.DataType) -> pa.DataType:
@@ -52,6 +53,15 @@ def _to_arrow(value, dt: T.DataType):
     return value
 
 
+def _weight(value) -> int:
+    """About how many bytes a decoded value takes."""
+    if isinstance(value, (str, bytes)):
+        return len(value)
+    if isinstance(value, dict):
+        return sum(len(k) + _weight(v) for k, v in value.items())
+    return sum(map(_weight, value)) if isinstance(value, (list, tuple)) else 8
+
+
 def decode_documents(df: DataFrame, inputs: Sequence[str], schema: T.StructType | str,
                      decode: Callable[..., Iterable[tuple]]) -> DataFrame:
     """Apply ``decode(*input_values)`` to every row; each call yields output tuples.
@@ -77,14 +87,16 @@ def decode_documents(df: DataFrame, inputs: Sequence[str], schema: T.StructType
                 col.clear()
             return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
+        held = 0
         for batch in batches:
-            values = [batch.column(n).to_pylist() for n in names]
-            for row in zip(*values):
-                for out in decode(*row):
+            for row in zip(*(batch.column(n) for n in names)):
+                for out in decode(*(v.as_py() for v in row)):
                     for i, v in enumerate(out):
                         cols[i].append(v)
-                if len(cols[0]) >= FLUSH_ROWS:
-                    yield flush()
+                    held += _weight(out)
+                    if len(cols[0]) >= FLUSH_ROWS or held >= FLUSH_BYTES:
+                        yield flush()
+                        held = 0
         if cols and cols[0]:
             yield flush()
 
