@@ -13,6 +13,7 @@ import itertools
 import math
 import os
 import re
+import uuid
 import zipfile
 from collections.abc import Iterable
 from dataclasses import dataclass, field
@@ -175,13 +176,15 @@ def register(spark: SparkSession) -> None:
 
 def write_workbooks(df: DataFrame, folder: str, name: str, order: list[str],
                     rows_per_sheet: int = SHEET_DATA_ROWS) -> str:
-    """Write ``df`` as workbooks named ``<name>-NNNNN-NNN.xlsx`` under ``folder/<name>``.
+    """Write ``df`` as workbooks named ``<name>-NNNNN-NNN.xlsx``; returns their folder.
+
+    Each export gets a folder of its own under ``folder/<name>``, so it never mixes with an earlier one.
 
     Each task writes its own partition, sorted by ``order``, starting a new
     workbook whenever a sheet is full; no count or shuffle precedes the write.
     """
     register(df.sparkSession)
-    path = os.path.join(folder, name)
+    path = os.path.join(folder, name, uuid.uuid4().hex)
     (df.sortWithinPartitions(*order)
        .write.format(FORMAT).mode("overwrite")
        .option("path", path).option("prefix", name).option("sheet", "Data")
