@@ -11,14 +11,20 @@ from chemlists.operators import discovery as disc
 from chemlists.operators import responses as resp
 from chemlists.operators.widen import widen_records
 from chemlists.session import job_dir
+from chemlists.sinks.by_source import replace_sources
 from chemlists.sources import api_replies as api
 from chemlists.sources import html_pages as html
 from chemlists.sources import workbooks as wb
 from chemlists.sources import xml_exports as xe
+from chemlists.sources.arrow import decode_documents
+from chemlists.sources.csv_exports import table_lines
 from chemlists.tables import read_documents, read_table, table_path
 
 # Scraped rows are positioned after their table: table_no * TABLE_STRIDE + row_no.
 TABLE_STRIDE = 1_000_000
+# What Korean sources serve as CSV. The western code pages accept most Korean bytes, so they are not tried.
+KOREAN_DIALECTS = tuple((encoding, delimiter) for encoding in ("utf-8", "cp949") for delimiter in (",", ";", "\t"))
+FILE_ROWS = "reply_id long, source string, url string, fetched_at long, row_no int, fields map<string,string>"
 
 
 def _responses(spark, tables_dir):
@@ -145,9 +151,13 @@ def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame,
     return records, outcome, chosen
 
 
-def kr_api_or_table_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records, _, _ = run_records(_responses(spark, tables_dir), _pages(spark, tables_dir),
-                                   _sources(spark, tables_dir))
+def kr_api_or_table_records(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Records of every run, from its first usable API reply or else its page tables, with a manifest per run."""
+    out = output_dir or job_dir(spark, "kr_api_or_table_records",
+                                *(table_path(tables_dir, t) for t in ("api_responses", "web_pages")))
+    records, outcome, _ = run_records(_responses(spark, tables_dir), _pages(spark, tables_dir),
+                                      _sources(spark, tables_dir), work_dir=os.path.join(out, "decoded"))
+    run_manifest(outcome).write.mode("overwrite").json(os.path.join(out, "manifest"), ignoreNullFields=False)
     return records
 
 
@@ -161,49 +171,73 @@ def run_manifest(outcome: DataFrame) -> DataFrame:
     """Per run: origin and record count; a run with no records at all is an error."""
     return outcome.withColumn(
         "status", F.when(F.col("n_records") > 0, F.lit("ok")).otherwise(F.lit("error"))).withColumn(
-        "error", F.when(F.col("n_records") == 0, F.lit("no records from API or pages")))
+        "error", F.when(F.col("n_records") == 0, F.lit("no records from API, pages or linked files")))
+
+
+def decode_linked_file(reply_id, source, url, fetched_at, body):
+    """The records of one downloaded workbook or CSV file; none for anything else."""
+    if (body or b"")[:2] == b"PK":
+        rows = wb.workbook_records(body) or []
+    else:
+        header, lines = table_lines(body, KOREAN_DIALECTS)
+        rows = [(n, {k: v or None for k, v in zip(header, [*line, *[""] * len(header)])}) for n, line in enumerate(lines, 1)]
+    for row_no, fields in rows:
+        yield reply_id, source, url, fetched_at, row_no, fields
+
 
+def linked_file_records(pages: DataFrame, replies: DataFrame, sources: DataFrame, work_dir: str) -> DataFrame:
+    """Rows of the workbooks and CSV files that a run's pages link to, with the run.
 
-def linked_workbook_records(pages: DataFrame, files: DataFrame, sources: DataFrame) -> DataFrame:
-    """Rows of landed workbooks that a run's pages link to, matched by file name, with the run."""
+    A file is the newest reply to its URL, for the same source, that holds records. It is decoded
+    once, into ``work_dir``, however many runs link to it.
+    """
     links = disc.download_links(html.html_links(pages), sources)
-    wanted = (links.filter(F.lower(F.col("url")).rlike(r"\.xlsx([?#].*)?$"))
-                   .select("run_id", "source",
-                           F.regexp_extract("url", r"([^/?#]+)(?:[?#].*)?$", 1).alias("name"))
-                   .distinct())
-    landed = files.select("file_id", "path", "content",
-                          F.regexp_extract("path", r"([^/]+)$", 1).alias("name"))
-    matched = landed.join(wanted, "name", "inner")
-    recs = wb.workbook_file_records(matched.select("file_id", "path", "content"))
-    return recs.join(matched.select("file_id", "run_id", "source").distinct(), "file_id", "inner")
+    wanted = _written(links.where(F.lower("url").rlike(r"\.(xlsx|csv)([?#].*)?$"))
+                           .select("run_id", "source", "url").distinct(), os.path.join(work_dir, "file_links"))
+    fetched = (replies.where((F.col("status") == 200) & (F.octet_length("body") > 0))
+                      .join(wanted, ["source", "url"], "left_semi")
+                      .withColumn("fetched_at", F.unix_micros("fetched_at")))
+    rows = _written(decode_documents(fetched, ["reply_id", "source", "url", "fetched_at", "body"], FILE_ROWS, decode_linked_file),
+                    os.path.join(work_dir, "linked_files"))
+    newest = (rows.groupBy("source", "url").agg(F.max(F.struct("fetched_at", "reply_id")).alias("_newest"))
+                  .select("source", "url", F.col("_newest.reply_id").alias("reply_id")))
+    by_run = wanted.join(newest, ["source", "url"]).select("run_id", "reply_id").distinct()
+    return rows.join(by_run, "reply_id").select("run_id", "source", "reply_id", "row_no", "fields")
 
 
 def kr_list_load(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whole Korean list job, written per source with a manifest per run.
 
     Records come from the first usable API reply of each run, else from the
-    run's matching page tables plus the workbooks its pages link to (matched
-    to landed files by name). Keys are normalised (lower case, spaces to
-    '_'). Records are written partitioned by source, replacing only the
-    sources written; the manifest lists each run's origin and record count.
-    The decoded API records and page tables are kept under ``decoded``.
+    run's matching page tables plus the workbooks and CSV files its pages link to.
+    Keys are normalised (lower case, spaces to '_'). Records are written
+    partitioned by source, replacing only the sources written; the manifest
+    lists each run's origin and record count, linked files included.
+    What was decoded is kept under ``decoded``.
     """
-    inputs = [table_path(tables_dir, t) for t in ("api_responses", "web_pages", "landed_files")]
+    inputs = [table_path(tables_dir, t) for t in ("api_responses", "web_pages", "file_replies")]
     out = output_dir or job_dir(spark, "kr_list_load", *inputs)
+    decoded = os.path.join(out, "decoded")
     responses, pages, sources = _responses(spark, tables_dir), _pages(spark, tables_dir), _sources(spark, tables_dir)
-    records, outcome, chosen = run_records(responses, pages, sources,
-                                           work_dir=os.path.join(out, "decoded"))
-    books = linked_workbook_records(
-        pages.join(chosen.select("run_id"), "run_id", "left_anti"),
-        read_documents(spark, tables_dir, "landed_files"), sources)
-    book_rows = books.select("run_id", "source",
-                             F.lit("workbook").alias("origin"), F.col("file_id").alias("origin_id"),
+    records, outcome, chosen = run_records(responses, pages, sources, work_dir=decoded)
+    files = linked_file_records(pages.join(chosen.select("run_id"), "run_id", "left_anti"),
+                                read_documents(spark, tables_dir, "file_replies"), sources, decoded)
+    file_rows = files.select("run_id", "source", F.lit("linked_file").alias("origin"), F.col("reply_id").alias("origin_id"),
                              F.col("row_no").cast("long").alias("position"), "fields")
-    normalised = records.unionByName(book_rows).withColumn("fields", disc.normalized_fields(F.col("fields")))
-    records_path = os.path.join(out, "records")
-    (normalised.sortWithinPartitions("source", "origin", "origin_id", "position")
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("source").parquet(records_path))
-    run_manifest(outcome).orderBy("run_id").write.mode("overwrite").json(
+    normalised = records.unionByName(file_rows).withColumn("fields", disc.normalized_fields(F.col("fields")))
+    written = replace_sources(normalised.sortWithinPartitions("source", "origin", "origin_id", "position"),
+                              os.path.join(out, "records"))
+    counts = files.groupBy("run_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = outcome.join(counts, "run_id", "left").select(
+        "run_id", "source", F.when((F.col("origin") == "none") & F.col("_n").isNotNull(), "linked_file").otherwise(F.col("origin")).alias("origin"),
+        (F.col("n_records") + F.coalesce("_n", F.lit(0))).alias("n_records"))
+    run_manifest(total).orderBy("run_id").write.mode("overwrite").json(
         os.path.join(out, "manifest"), ignoreNullFields=False)
-    return spark.read.schema(normalised.schema).parquet(records_path)
+    return written
+
+
+def page_table_records(spark: SparkSession, tables_dir: str, selector: str | None = ".data") -> DataFrame:
+    """The first table on each page that ``selector`` names ('#id', '.class', None for any), as header-keyed records."""
+    rows = html.table_rows(html.first_tables(_pages(spark, tables_dir), selector))
+    return rows.select("page_id", "source", "table_no", "row_no",
+                       disc.table_row_fields(F.col("headers"), F.col("th_texts"), F.col("cells")).alias("fields"))

@@ -42,11 +42,8 @@ def test_table_selectors(spark):
     page = ("<table class='layout'><tr><td>m</td></tr></table>"
             "<table id=t1 class='data wide'><tr><th>물질명</th></tr><tr><td>벤젠</td></tr></table>")
     pages = spark.createDataFrame([(1, 1, "s", page)], "page_id long, run_id long, source string, html string")
-    tables = html_pages.page_tables(pages)
-    assert [r.table_no for r in html_pages.select_tables(tables, 2).collect()] == [2]
-    assert [r.table_no for r in html_pages.select_tables(tables, "#t1").collect()] == [2]
-    assert [r.table_no for r in html_pages.select_tables(tables, ".wide").collect()] == [2]
-    assert [r.table_no for r in html_pages.select_tables(tables, ".layout").collect()] == [1]
+    for selector, found in (("#t1", [2]), (".wide", [2]), (".layout", [1]), (".lay", []), (None, [1])):
+        assert [r.table_no for r in html_pages.first_tables(pages, selector).collect()] == found
 
 
 def test_frame_roles(spark):
@@ -81,21 +78,26 @@ def test_export_and_envelope_files(spark, scratch):
     land(os.path.join(scratch, "kr"), "e.json", b'{"metadata": {"data_type": "mole_data"}, "data": [{"a": 1}]}')
     decoded = envelopes.decode_files(read_envelope_files(spark, os.path.join(scratch, "kr"), "envelope"))
     assert [r.fields for r in envelopes.flattened_records(decoded).collect()] == [
-        {"a": "1", "category": "mole_data", "category_description": "mole_data"}]
+        {"a": "1"}]
 
 
-def test_linked_workbooks_follow_their_run(spark):
+def test_linked_files_follow_their_runs_and_are_decoded_once(spark, scratch):
     from chemlists.plans import kr_lists
     from tests.test_decoders import xlsx
     book = xlsx('<row r="1"><c r="A1" t="inlineStr"><is><t>물질명</t></is></c></row>'
                 '<row r="2"><c r="A2" t="inlineStr"><is><t>벤젠</t></is></c></row>')
-    pages = spark.createDataFrame(
-        [(1, 7, "mole_data", "https://h.test/list.do", "<a href='/files/list_1.xlsx'>화학물질 목록</a>")],
-        "page_id long, run_id long, source string, url string, html string")
-    files = spark.createDataFrame([(5, "landing/mole_data/1", "landing/mole_data/1/list_1.xlsx", book),
-                                   (6, "landing/mole_data/1", "landing/mole_data/1/other.xlsx", book)],
-                                  "file_id long, folder string, path string, content binary")
+    page = "<a href='/files/list_1.xlsx'>화학물질 목록</a><a href='/files/list_2.csv'>화학물질 목록</a>"
+    pages = spark.createDataFrame([(1, 7, "mole_data", "https://h.test/list.do", page), (2, 8, "mole_data", "https://h.test/b.do", page)],
+                                  "page_id long, run_id long, source string, url string, html string")
+    # Made up for the test: the newest reply for the workbook is an error page, and another source has a file of that URL.
+    replies = spark.createDataFrame(
+        [(1, "mole_data", "https://h.test/files/list_1.xlsx", 200, book, 1), (2, "mole_data", "https://h.test/files/list_1.xlsx", 200, b"<html>", 2),
+         (3, "other", "https://h.test/files/list_1.xlsx", 200, book, 3), (4, "mole_data", "https://h.test/files/list_2.csv", 200, "물질명,비고\n톨루엔,\n".encode("cp949"), 1),
+         (5, "mole_data", "https://h.test/files/list_2.csv", 500, b"a,b\n1,2\n", 9)],
+        "reply_id long, source string, url string, status int, body binary, t int").withColumn("fetched_at", F.timestamp_seconds("t")).drop("t")
     sources = spark.createDataFrame([("mole_data", ["화학물질"], ["물질명"])],
                                     "source string, keywords array<string>, expected_columns array<string>")
-    rows = kr_lists.linked_workbook_records(pages, files, sources).collect()
-    assert [(r.file_id, r.run_id, r.source, r.fields) for r in rows] == [(5, 7, "mole_data", {"물질명": "벤젠"})]
+    rows = kr_lists.linked_file_records(pages, replies, sources, scratch).collect()
+    book_row, csv_row = {"물질명": "벤젠"}, {"물질명": "톨루엔", "비고": None}
+    assert sorted((r.run_id, r.reply_id) for r in rows) == [(7, 1), (7, 4), (8, 1), (8, 4)]
+    assert all(r.fields == (book_row if r.reply_id == 1 else csv_row) for r in rows)
