@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 _FLAGS = "(?iuU)"
 
 
+def search_pattern(term: str, literal: bool = False) -> str:
+    return _FLAGS + (_quote(term) if literal else term)
+
+
 def search_predicate(columns: Sequence[str], term: str | None, literal: bool = False) -> Column:
     """True when ``term`` matches anywhere in at least one of ``columns``.
 
@@ -20,7 +24,7 @@ def search_predicate(columns: Sequence[str], term: str | None, literal: bool = F
     """
     if not term:
         return F.lit(True)
-    pattern = _FLAGS + (_quote(term) if literal else term)
+    pattern = search_pattern(term, literal)
     parts = [F.coalesce(F.col(c).cast("string").rlike(pattern), F.lit(False)) for c in columns]
     return reduce(lambda a, b: a | b, parts)
 

@@ -10,6 +10,7 @@ from chemlists.operators.partitioning import spread
 
 # The tables a collection deployment keeps, one Parquet dataset each.
 TABLES = (
+    "file_replies",
     "list_sources", "list_records", "xml_exports", "api_responses",
     "web_pages", "landed_files", "pdf_rows", "envelope_files",
 )
