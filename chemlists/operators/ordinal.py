@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chemlists.session import ensure_checkpoint_dir
+
 # monotonically_increasing_id() keeps the row's place within its partition in
 # the low 33 bits and the partition index above them.
 _ROW_BITS = 33
@@ -21,6 +23,7 @@ def with_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ord") -> D
     of partition sizes, one row per partition (so bounded by the partition
     count) and broadcast. No step gathers the rows into one task.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
                             F.monotonically_increasing_id().alias("_mid"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chemlists.operators import discovery as disc
 from chemlists.operators import responses as resp
 from chemlists.operators.widen import widen_records
-from chemlists.session import job_dir
+from chemlists.session import ensure_checkpoint_dir, job_dir
 from chemlists.sinks.by_source import replace_sources
 from chemlists.sources import api_replies as api
 from chemlists.sources import html_pages as html
@@ -87,6 +87,7 @@ def records_widen(spark: SparkSession, tables_dir: str) -> DataFrame:
     The replies are decoded once and checkpointed to the shared folder; the
     key discovery and the wide projection both read that copy.
     """
+    ensure_checkpoint_dir(spark)
     recs = api.payload_records(_responses(spark, tables_dir)).checkpoint(eager=True)
     return widen_records(recs, ["response_id", "run_id", "source", "position"], "fields",
                          ["response_id", "position"])
@@ -115,6 +116,7 @@ def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame,
     and the outcome share one parse of each reply and page, and a lost
     executor costs no re-parse.
     """
+    ensure_checkpoint_dir(responses.sparkSession)
     chosen = resp.first_usable_response(api.usable_replies(responses)).checkpoint(eager=True)
     picked = responses.join(chosen.select("response_id"), "response_id", "left_semi")
     api_rows = api.payload_records(picked).select(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -38,7 +40,11 @@ def build_session(app_name: str = "chemlists", master: str | None = None,
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the shared checkpoint folder, setting ``fallback`` only when none is set."""
+    """Return the shared checkpoint folder, setting ``fallback`` only when none is set.
+
+    A local session, whose tasks all run on this machine, gets a new scratch folder instead
+    of an error when there is no fallback either.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
@@ -49,6 +55,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         except Exception:
             configured = None
     target = configured or fallback
+    if not target and re.match(r"local(\[|$)", spark.sparkContext.master):
+        target = tempfile.mkdtemp(prefix="chemlists-")
     if not target:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir to a folder every executor can reach")
@@ -127,7 +135,6 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get("chemlists.shipPackage", "true").lower() == "false":
         _SHIPPED.add(sc.applicationId)
         return
-    import tempfile
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
