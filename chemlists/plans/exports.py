@@ -33,10 +33,9 @@ def records_json_write(spark: SparkSession, tables_dir: str, output_dir: str | N
     records = read_table(spark, tables_dir, "list_records")
     records_path = os.path.join(out, "records")
     write_json_lines(records, records_path, "source", ["record_id"])
-    written = spark.read.schema("value string, source string").text(records_path)
-    present = records.select("source").distinct()
-    manifest = (written.join(present, "source", "left_semi")
-                       .groupBy("source").agg(F.count(F.lit(1)).alias("item_count")))
+    written = (spark.read.schema("value string, source string").text(records_path)
+                    .groupBy("source").agg(F.count(F.lit(1)).alias("item_count")))
+    manifest = written.join(records.select("source").distinct(), "source", "left_semi")
     manifest_path = os.path.join(out, "manifest")
     manifest.orderBy("source").write.mode("overwrite").json(manifest_path)
     return spark.read.schema("source string, item_count long").json(manifest_path)

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chemlists.session import ship_package
-
 # Sources whose output escapes every non-ASCII character as \uXXXX.
 ASCII_SOURCES = ("svhc", "annex_xiv", "annex_xvii")
 
@@ -18,37 +14,11 @@ ASCII_SOURCES = ("svhc", "annex_xiv", "annex_xvii")
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-_NON_ASCII = re.compile(r"[^\x00-\x7f]")
-
-
-def _escape_char(m: re.Match) -> str:
-    code = ord(m.group(0))
-    if code <= 0xFFFF:
-        return "\\u%04x" % code
-    code -= 0x10000
-    return "\\u%04x\\u%04x" % (0xD800 + (code >> 10), 0xDC00 + (code & 0x3FF))
-
-
-def escape_non_ascii(line: str) -> str:
-    """JSON text with every non-ASCII character written as a \\u escape."""
-    return _NON_ASCII.sub(_escape_char, line)
-
-
-def escape_lines(lines: pd.Series, escape: pd.Series) -> pd.Series:
-    """Escape non-ASCII characters of JSON text where ``escape`` is true."""
-    return pd.Series([escape_non_ascii(s) if (e and s is not None and not s.isascii()) else s
-                      for s, e in zip(lines, escape)], dtype=object)
-
-
-def ascii_json(lines: Column, escape: Column) -> Column:
-    """Arrow-batched Python step over the lines; JSON text itself is built in the JVM."""
-    return F.pandas_udf(escape_lines, "string")(lines, escape)
-
-
-def json_line(columns: Sequence[str]) -> Column:
-    """One JSON object with every column, nulls written as null."""
+def json_line(columns: Sequence[str], ascii_only: bool = False) -> Column:
+    """One JSON object with every column, nulls written as null; ``ascii_only`` escapes all other characters."""
     return F.to_json(F.struct(*[F.col(c) for c in columns]),
-                     {"ignoreNullFields": "false", "timestampFormat": ISO_TIMESTAMP})
+                     {"ignoreNullFields": "false", "timestampFormat": ISO_TIMESTAMP,
+                      "writeNonAsciiCharacterAsCodePoint": str(ascii_only).lower()})
 
 
 def write_json_lines(df: DataFrame, path: str, partition: str = "source",
@@ -59,21 +29,12 @@ def write_json_lines(df: DataFrame, path: str, partition: str = "source",
     within each task: a source's rows meet in few tasks, so the file count
     follows the sources, and adaptive execution splits a very large source
     over several tasks. Unlike a range repartition this needs no sampling
-    pass over the input. Only the rows of ``ascii_values`` pass through
-    Python, to have their non-ASCII characters escaped; the others stay in
-    the JVM.
+    pass over the input. The lines of ``ascii_values`` have their non-ASCII
+    characters escaped.
     """
-    ascii_values = list(ascii_values)
-    sort_cols = [partition, *order]
-    escaped = F.coalesce(F.col(partition).isin(*ascii_values), F.lit(False)) if ascii_values else F.lit(False)
-    line = json_line(df.columns)
-    plain = (df.filter(~escaped).hint("rebalance", partition).sortWithinPartitions(*sort_cols)
-               .select(F.col(partition), line.alias("value")))
-    parts = plain
-    if ascii_values:
-        ship_package(df.sparkSession)
-        ascii_rows = (df.filter(escaped).hint("rebalance", partition).sortWithinPartitions(*sort_cols)
-                        .select(F.col(partition), ascii_json(line, F.lit(True)).alias("value")))
-        parts = ascii_rows.unionByName(plain)
-    (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy(partition).text(path))
+    escaped = F.coalesce(F.col(partition).isin(*ascii_values), F.lit(False))
+    line = F.when(escaped, json_line(df.columns, ascii_only=True)).otherwise(json_line(df.columns))
+    (df.hint("rebalance", partition).sortWithinPartitions(partition, *order)
+       .select(F.col(partition), line.alias("value"))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(partition).text(path))

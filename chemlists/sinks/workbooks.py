@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from xml.sax.saxutils import escape
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from chemlists.session import ship_package
 
@@ -122,7 +122,7 @@ class WorkbookCommit(WriterCommitMessage):
     rows: int = 0
 
 
-class WorkbookWriter(DataSourceWriter):
+class WorkbookWriter(DataSourceArrowWriter):
     def __init__(self, options: dict, columns: list[str]):
         self.folder = options["path"]
         self.prefix = options.get("prefix", "part")
@@ -138,7 +138,7 @@ class WorkbookWriter(DataSourceWriter):
         attempt = f"{ctx.stageId()}-{ctx.taskAttemptId()}"
         os.makedirs(self.folder, exist_ok=True)
         files, total = [], 0
-        rows = iter(iterator)
+        rows = (row for batch in iterator for row in zip(*(column.to_pylist() for column in batch.columns)))
         # Each workbook takes the next sheet-full of rows straight from the
         # task's iterator; a partition with no rows writes no file.
         for first in rows:

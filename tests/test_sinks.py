@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chemlists.plans import exports
 from chemlists.sinks.csv_export import export_name, write_csv
-from chemlists.sinks.json_lines import escape_non_ascii, write_json_lines
+from chemlists.sinks.json_lines import write_json_lines
 from chemlists.sinks.workbooks import write_workbooks
 from chemlists.sources.workbooks import workbook_records
 from chemlists.tables import read_table
@@ -30,14 +30,13 @@ def test_json_lines_round_trip(spark, sf001, scratch):
 
 
 def test_json_lines_escaping_per_source(spark, scratch):
-    df = spark.createDataFrame([(1, "svhc", "é가"), (2, "mole_data", "é가")], "id long, source string, v string")
+    df = spark.createDataFrame([(1, "svhc", "😀é가"), (2, "mole_data", "é가")], "id long, source string, v string")
     path = os.path.join(scratch, "j")
     write_json_lines(df, path, "source", ["id"])
     eu = open(glob.glob(os.path.join(path, "source=svhc", "*.txt"))[0], encoding="utf-8").read()
     kr = open(glob.glob(os.path.join(path, "source=mole_data", "*.txt"))[0], encoding="utf-8").read()
-    assert "\\u00e9\\uac00" in eu and eu.isascii()
+    assert "\\ud83d\\ude00\\u00e9\\uac00" in eu.lower() and eu.isascii()
     assert "é가" in kr
-    assert escape_non_ascii("😀") == "\\ud83d\\ude00"
 
 
 def test_json_partitions_replaced_only_where_written(spark, scratch):
