@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 # A table beyond this size has row groups enough to share out, and moving it would cost more than it gains.
@@ -29,3 +30,16 @@ def spread(df: DataFrame, min_partitions: int | None = None, most_bytes: int = S
     if estimated_bytes(df) > most_bytes or df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+# Keys are a few dozen bytes a row, so this many take some 10 MB on each executor.
+BROADCAST_KEYS = 200_000
+
+
+def small_side(keys: DataFrame, most: int = BROADCAST_KEYS) -> DataFrame:
+    """``keys`` marked for broadcast if there are at most ``most`` rows of them.
+
+    For joins that pick a few documents out of many: otherwise Spark shuffles the documents' bodies before it knows
+    how few are wanted. Pass a stored or checkpointed table of narrow rows, since they are counted first.
+    """
+    return F.broadcast(keys) if keys.count() <= most else keys

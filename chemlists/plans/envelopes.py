@@ -15,16 +15,16 @@ from chemlists.sources import envelopes as env
 from chemlists.tables import read_documents, table_path
 
 
-def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return env.decode_files(read_documents(spark, tables_dir, "envelope_files"))
+def _decoded(spark: SparkSession, tables_dir: str, detail: str = "records") -> DataFrame:
+    return env.decode_files(read_documents(spark, tables_dir, "envelope_files"), detail)
 
 
 def envelope_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return env.statuses(_decoded(spark, tables_dir))
+    return env.statuses(_decoded(spark, tables_dir, "status"))
 
 
 def envelope_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return env.list_metadata(_decoded(spark, tables_dir))
+    return env.list_metadata(_decoded(spark, tables_dir, "lists"))
 
 
 def catalog_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chemlists.operators import discovery as disc
 from chemlists.operators import responses as resp
+from chemlists.operators.partitioning import small_side
 from chemlists.operators.widen import widen_records
 from chemlists.session import ensure_checkpoint_dir, job_dir
 from chemlists.sinks.by_source import replace_sources
@@ -118,14 +119,15 @@ def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame,
     """
     ensure_checkpoint_dir(responses.sparkSession)
     chosen = resp.first_usable_response(api.usable_replies(responses)).checkpoint(eager=True)
-    picked = responses.join(chosen.select("response_id"), "response_id", "left_semi")
+    answered = small_side(chosen.select("run_id", "response_id"))
+    picked = responses.join(answered, "response_id", "left_semi")
     api_rows = api.payload_records(picked).select(
         "run_id", "source", F.lit("api").alias("origin"), F.col("response_id").alias("origin_id"),
         F.col("position").cast("long").alias("position"), "fields")
     if work_dir is not None:
         api_rows = _written(api_rows, os.path.join(work_dir, "api_records"))
 
-    open_pages = pages.join(chosen.select("run_id"), "run_id", "left_anti")
+    open_pages = pages.join(answered, "run_id", "left_anti")
     tables = disc.data_tables(html.page_tables(open_pages), sources)
     if work_dir is not None:
         tables = _written(tables, os.path.join(work_dir, "page_tables"))
@@ -197,7 +199,7 @@ def linked_file_records(pages: DataFrame, replies: DataFrame, sources: DataFrame
     wanted = _written(links.where(F.lower("url").rlike(r"\.(xlsx|csv)([?#].*)?$"))
                            .select("run_id", "source", "url").distinct(), os.path.join(work_dir, "file_links"))
     fetched = (replies.where((F.col("status") == 200) & (F.octet_length("body") > 0))
-                      .join(wanted, ["source", "url"], "left_semi")
+                      .join(small_side(wanted.select("source", "url").distinct()), ["source", "url"], "left_semi")
                       .withColumn("fetched_at", F.unix_micros("fetched_at")))
     rows = _written(decode_documents(fetched, ["reply_id", "source", "url", "fetched_at", "body"], FILE_ROWS, decode_linked_file),
                     os.path.join(work_dir, "linked_files"))
@@ -222,7 +224,7 @@ def kr_list_load(spark: SparkSession, tables_dir: str, output_dir: str | None =
     decoded = os.path.join(out, "decoded")
     responses, pages, sources = _responses(spark, tables_dir), _pages(spark, tables_dir), _sources(spark, tables_dir)
     records, outcome, chosen = run_records(responses, pages, sources, work_dir=decoded)
-    files = linked_file_records(pages.join(chosen.select("run_id"), "run_id", "left_anti"),
+    files = linked_file_records(pages.join(small_side(chosen), "run_id", "left_anti"),
                                 read_documents(spark, tables_dir, "file_replies"), sources, decoded)
     file_rows = files.select("run_id", "source", F.lit("linked_file").alias("origin"), F.col("reply_id").alias("origin_id"),
                              F.col("row_no").cast("long").alias("position"), "fields")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chemlists.operators import files as fl
+from chemlists.operators.partitioning import small_side
+from chemlists.session import ensure_checkpoint_dir
 from chemlists.sources import csv_files as csvf
 from chemlists.sources import pdf_files as pdf
 from chemlists.sources import workbooks as wb
@@ -51,8 +53,9 @@ def data_file_records(files: DataFrame) -> DataFrame:
 def newest_file_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the newest complete data file in each landing folder."""
     files = _files(spark, tables_dir)
-    chosen = fl.newest_complete_file(_listing(spark, tables_dir)).select("file_id", "folder")
-    picked = files.drop("folder").join(chosen, "file_id", "inner")
+    ensure_checkpoint_dir(spark)
+    chosen = small_side(fl.newest_complete_file(_listing(spark, tables_dir)).select("file_id", "folder").checkpoint())
+    picked = files.join(chosen, "file_id", "left_semi")
     return (data_file_records(picked.select("file_id", "path", "content"))
             .join(chosen, "file_id", "inner").select("folder", "file_id", "row_no", "fields"))
 

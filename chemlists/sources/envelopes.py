@@ -8,6 +8,7 @@ the first check it fails; only files classified 'ok' are read further.
 from __future__ import annotations
 
 import json
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,9 @@ CATALOG_KEYS = ("svhc", "annex_xiv", "annex_xvii")
 # Validation outcomes, in the order they are checked.
 STATUSES = ("too_small", "not_utf8", "blank", "invalid_json", "not_object", "key_missing", "ok")
 
-_RECORD = "struct<position:int, fields:map<string,string>>"
-_LIST = (f"struct<list_key:string, list_type:string, origin:string, item_count:long, "
-         f"n_records:long, has_data:boolean, category:string, category_description:string, "
-         f"records:array<{_RECORD}>>")
-FILE_SCHEMA = f"file_id long, kind string, status string, lists array<{_LIST}>"
+# A row for each file (status), each list of a valid file (list_key to n_records) and each record (position, fields).
+FILE_SCHEMA = ("file_id long, kind string, status string, list_key string, list_type string, origin string, item_count long, "
+               "n_records long, category string, category_description string, position int, fields map<string,string>")
 
 
 def validate(kind: str, body: bytes | None):
@@ -57,18 +56,14 @@ def _int_or_none(v):
 
 
 def _records(data, category, description, named):
-    """Object records of a list; ``named`` adds the list's category to their fields."""
-    out = []
-    if not isinstance(data, list):
-        return out
-    for pos, el in enumerate(data, 1):
-        if isinstance(el, dict):
-            fields = json_fields(el)
+    """(position, fields) of a list's object records; ``named`` adds the list's category to their fields."""
+    for position, element in enumerate(data if isinstance(data, list) else (), 1):
+        if isinstance(element, dict):
+            fields = json_fields(element)
             if named:
                 fields["category"] = category
                 fields["category_description"] = description
-            out.append({"position": pos, "fields": fields})
-    return out
+            yield position, fields
 
 
 def _list_entry(key, meta, data, list_type, category, description, named=True):
@@ -79,7 +74,6 @@ def _list_entry(key, meta, data, list_type, category, description, named=True):
         "origin": json_text(meta.get("source")),
         "item_count": _int_or_none(meta.get("item_count")),
         "n_records": len(data) if isinstance(data, list) else 0,
-        "has_data": isinstance(data, list),
         "category": category,
         "category_description": description,
         "records": _records(data, category, description, named),
@@ -107,37 +101,32 @@ def read_lists(kind: str, value: dict) -> list[dict]:
     return lists
 
 
-def decode_file(file_id, kind, body):
+def decode_file(detail, file_id, kind, body):
     status, value = validate(kind, body)
-    yield file_id, kind, status, read_lists(kind, value) if status == "ok" else []
+    yield file_id, kind, status, *[None] * 9
+    for entry in read_lists(kind, value) if status == "ok" and detail != "status" else ():
+        named = entry["category"], entry["category_description"]
+        yield (file_id, kind, None, *(entry[k] for k in ("list_key", "list_type", "origin", "item_count", "n_records")), *named, None, None)
+        for position, fields in entry["records"] if detail == "records" else ():
+            yield file_id, kind, *[None] * 6, *named, position, fields
 
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """One row per stored file: kind, status and (when ok) its lists."""
-    return decode_documents(files, ["file_id", "kind", "body"], FILE_SCHEMA, decode_file)
+def decode_files(files: DataFrame, detail: str = "records") -> DataFrame:
+    """Rows for every stored file; with ``detail`` "lists" or "records" also for its lists, and for their records."""
+    return decode_documents(files, ["file_id", "kind", "body"], FILE_SCHEMA, partial(decode_file, detail))
 
 
 def statuses(decoded: DataFrame) -> DataFrame:
-    return decoded.select("file_id", "kind", "status")
+    return decoded.where(F.col("status").isNotNull()).select("file_id", "kind", "status")
 
 
 def list_metadata(decoded: DataFrame) -> DataFrame:
     """Per list of every valid file: its key, type, origin, declared and actual counts."""
-    return (decoded.filter(F.col("status") == "ok")
-                   .select("file_id", "kind", F.explode("lists").alias("l"))
-                   .select("file_id", "kind", F.col("l.list_key").alias("list_key"),
-                           F.col("l.list_type").alias("list_type"), F.col("l.origin").alias("origin"),
-                           F.col("l.item_count").alias("item_count"),
-                           F.col("l.n_records").alias("n_records")))
+    return decoded.where(F.col("n_records").isNotNull()).select(
+        "file_id", "kind", "list_key", "list_type", "origin", "item_count", "n_records")
 
 
 def flattened_records(decoded: DataFrame, kinds=("catalog", "envelope")) -> DataFrame:
     """One row per object record of every list of every valid file."""
-    lists = (decoded.filter((F.col("status") == "ok") & F.col("kind").isin(*kinds))
-                    .select("file_id", "kind", F.explode("lists").alias("l"))
-                    .filter(F.col("l.has_data")))
-    return (lists.select("file_id", "kind", F.col("l.category").alias("category"),
-                         F.col("l.category_description").alias("category_description"),
-                         F.explode("l.records").alias("r"))
-                 .select("file_id", "kind", "category", F.col("r.position").alias("position"),
-                         "category_description", F.col("r.fields").alias("fields")))
+    return decoded.where(F.col("position").isNotNull() & F.col("kind").isin(*kinds)).select(
+        "file_id", "kind", "category", "position", "category_description", "fields")

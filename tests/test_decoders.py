@@ -48,7 +48,7 @@ def test_export_outcomes():
     out = list(xml_exports.decode_export(2, "svhc", "b.xml", "<results><result>"))
     assert out[0][3] == "failed"
     out = list(xml_exports.decode_export(3, "svhc", "c.xml", "<r><result><a>x</a></result></r>"))
-    assert out[0][3:6] == ("ok", None, 1)
+    assert out[0][6:8] == (1, {"a": "x"}) and out[1][3:6] == ("ok", None, 1)
 
 
 def reply(body, fmt="json"):
@@ -201,9 +201,10 @@ def test_catalog_lists_and_records():
     assert set(by_key) == {"svhc", "annex_xiv", "annex_xvii"}
     svhc = by_key["svhc"]
     assert (svhc["list_type"], svhc["origin"], svhc["item_count"], svhc["n_records"]) == ("svhc", "u", 2, 3)
-    assert [r["position"] for r in svhc["records"]] == [1, 3]
-    assert svhc["records"][0]["fields"] == {"name": "A", "category": "svhc", "n": "1",
+    records = list(svhc["records"])
+    assert [position for position, _ in records] == [1, 3]
+    assert records[0][1] == {"name": "A", "category": "svhc", "n": "1",
                                             "category_description": "svhc"}
-    assert svhc["records"][1]["fields"]["v"] is None
+    assert records[1][1]["v"] is None
     assert by_key["annex_xiv"]["item_count"] is None and by_key["annex_xiv"]["category_description"] == "annex_xiv"
-    assert by_key["annex_xvii"]["item_count"] is None and by_key["annex_xvii"]["has_data"] is False
+    assert by_key["annex_xvii"]["item_count"] is None and not list(by_key["annex_xvii"]["records"])

@@ -71,9 +71,9 @@ def test_export_and_envelope_files(spark, scratch):
     # Made up for the test: a truncated export beside a good one.
     land(os.path.join(scratch, "eu", "svhc"), "b.xml", b"<results><result>")
     docs = xml_exports.decode_exports(read_export_files(spark, os.path.join(scratch, "eu")))
-    rows = {os.path.basename(r.path): r for r in docs.collect()}
+    rows = {os.path.basename(r.path): r for r in xml_exports.document_outcomes(docs).collect()}
     assert rows["a.xml"].source == "svhc" and rows["a.xml"].status == "ok"
-    assert rows["a.xml"].records[0].fields == {"name": "Éthane"}
+    assert [r.fields for r in xml_exports.result_records(docs).collect()] == [{"name": "Éthane"}]
     assert rows["b.xml"].status == "failed"
     land(os.path.join(scratch, "kr"), "e.json", b'{"metadata": {"data_type": "mole_data"}, "data": [{"a": 1}]}')
     decoded = envelopes.decode_files(read_envelope_files(spark, os.path.join(scratch, "kr"), "envelope"))
