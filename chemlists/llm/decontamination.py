@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chemlists.llm.rows import add_by_batch, free_name, text_or_empty
+from chemlists.llm.rows import add_by_batch, filter_by, free_name, text_or_empty
 
 WINDOW = 10
 BLOCK = 8
@@ -157,6 +157,12 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     return out
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` in which no window of the benchmark occurs."""
+    return filter_by(docs, {"n_words", "hit_runs", "item_ids"},
+                     lambda rows: mark_contamination(rows, benchmark, text).where(F.size("hit_runs") == 0))
+
+
 def _joined_runs(rows: pa.Array) -> list[pa.Array]:
     return [pa.array([joined(list(zip(r[::2], r[1::2]))) for r in rows.to_pylist()], pa.list_(pa.int32()))]
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chemlists.llm.boosting import BINS, Tree, bin_edges, sigmoid, to_bins
-from chemlists.llm.rows import add_by_batch, free_name
+from chemlists.llm.rows import add_by_batch, filter_by
 from chemlists.llm.samples import sample_by_hash
 
 #: Labelled rows that a model is fitted on at most.
@@ -112,7 +112,8 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
                   most: int = SAMPLE_ROWS) -> QualityModel:
     """Fit on at most ``most`` labelled documents, chosen by the hash of their keys.
 
-    Rows with a null key or label are left out. The texts are turned into
+    Rows with a null key or label are left out; if no labelled document remains, the
+    model scores every text 0.5. The texts are turned into
     features where they lie; only those reach the driver (about 100 bytes a row).
     """
     chosen = (sample_by_hash(labels.where(F.col(label).isin(0, 1)), key, most)
@@ -122,7 +123,8 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
     table = add_by_batch(rows, "_text", wanted, lambda texts: [
         pa.array([features(t.as_py()) for t in texts], pa.list_(pa.float64()))]).select("_label", "_features").collect()
     if not table:
-        raise ValueError("there is no labelled document to fit on")
+        n = len(FEATURES)
+        return QualityModel([np.empty(0)] * n, 0.0, np.zeros((n, BINS)), [], np.zeros((0, BINS, BINS)))
     return fit(np.array([r[1] for r in table]), np.array([r[0] for r in table], float))
 
 
@@ -138,6 +140,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
 
 def keep_good(docs: DataFrame, model: QualityModel, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """The rows whose texts reach ``threshold``, with the columns of ``docs``."""
-    held = free_name(docs, "_own_score")
-    renamed = docs.withColumnRenamed("score", held)
-    return score_quality(renamed, model, text).where(F.col("score") >= threshold).drop("score").withColumnRenamed(held, "score")
+    return filter_by(docs, {"score"}, lambda rows: score_quality(rows, model, text).where(F.col("score") >= threshold))

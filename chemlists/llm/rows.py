@@ -80,4 +80,14 @@ def without_ids(df: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     ids = dropped.select(F.col(f"`{key}`")).where(F.col(f"`{key}`").isNotNull())
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return df.join(ids, key, "left_anti")
+    return df.join(ids, key, "left_anti").select(*(F.col(f"`{c}`") for c in df.columns))
+
+
+def filter_by(df: DataFrame, added: set[str], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``keep`` leaves of ``df``, with the columns of ``df`` and no others.
+
+    ``keep`` may add columns named in ``added`` on its way; those that ``df`` has of that name are set aside for it.
+    """
+    aside = {c: free_name(df, f"_own_{c}") for c in df.columns if c.lower() in added}
+    kept = keep(df.withColumnsRenamed(aside))
+    return kept.select(*(F.col(f"`{aside.get(c, c)}`").alias(c) for c in df.columns))

@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chemlists.llm import bpe, decontamination, jobs, quality, simhash
 from chemlists.session import ensure_checkpoint_dir, shared_uri
@@ -36,8 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    marked = decontamination.mark_contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return marked.where(F.size("hit_runs") == 0).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return decontamination.without_leaks(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
