@@ -57,33 +57,33 @@ def search_any_column(spark: SparkSession, tables_dir: str, term: str = DEFAULT_
 
 
 def filter_in(spark: SparkSession, tables_dir: str,
-              values: Sequence[str] = DEFAULT_LISTS) -> DataFrame:
-    return (rec.filter_in(_records(spark, tables_dir), "category", values)
+              values: Sequence[str] = DEFAULT_LISTS, column: str = "category") -> DataFrame:
+    return (rec.filter_in(_records(spark, tables_dir), column, values)
                .select("record_id", "category", "substance_name", "reason_for_inclusion"))
 
 
 def category_distribution(spark: SparkSession, tables_dir: str, term: str = "",
-                          values: Sequence[str] = ()) -> DataFrame:
-    kept = rec.search_and_filter(_records(spark, tables_dir), term, values)
+                          values: Sequence[str] = (), column: str = "category") -> DataFrame:
+    kept = rec.search_and_filter(_records(spark, tables_dir), term, values, column)
     return summ.category_distribution(kept).select("category", "n", "share")
 
 
 def remark_distribution(spark: SparkSession, tables_dir: str, term: str = "",
-                        values: Sequence[str] = ()) -> DataFrame:
-    kept = rec.search_and_filter(_records(spark, tables_dir), term, values)
+                        values: Sequence[str] = (), column: str = "category") -> DataFrame:
+    kept = rec.search_and_filter(_records(spark, tables_dir), term, values, column)
     return summ.remark_distribution(kept).select("remarks", "n")
 
 
 def top_reasons(spark: SparkSession, tables_dir: str, term: str = "",
-                values: Sequence[str] = (), k: int = 10) -> DataFrame:
-    kept = rec.search_and_filter(_records(spark, tables_dir), term, values)
+                values: Sequence[str] = (), k: int = 10, column: str = "category") -> DataFrame:
+    kept = rec.search_and_filter(_records(spark, tables_dir), term, values, column)
     return summ.top_reasons(kept, k)
 
 
 def search_top_reasons(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM,
-                       values: Sequence[str] = DEFAULT_LISTS) -> DataFrame:
+                       values: Sequence[str] = DEFAULT_LISTS, column: str = "category") -> DataFrame:
     """The ten most common inclusion reasons among matching candidate and authorisation entries."""
-    return top_reasons(spark, tables_dir, term, values, 10)
+    return top_reasons(spark, tables_dir, term, values, 10, column)
 
 
 def facet_values(spark: SparkSession, tables_dir: str, term: str = "",
@@ -96,8 +96,8 @@ def facet_values(spark: SparkSession, tables_dir: str, term: str = "",
 
 def sorted_view(spark: SparkSession, tables_dir: str, term: str = "", values: Sequence[str] = (),
                 by: str = "substance_name", ascending: bool = True, offset: int = 0,
-                limit: int = 100) -> DataFrame:
-    kept = rec.search_and_filter(_records(spark, tables_dir), term, values)
+                limit: int = 100, column: str = "category") -> DataFrame:
+    kept = rec.search_and_filter(_records(spark, tables_dir), term, values, column)
     return summ.sorted_view(kept, by, ascending, offset, limit,
                             ("record_id", "source", "category", "substance_name", "cas_no",
                              "date_of_inclusion"))
@@ -136,15 +136,15 @@ def display_labels(spark: SparkSession, tables_dir: str, title_case: bool = True
 
 
 def kept_records(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM,
-                 values: Sequence[str] = DEFAULT_LISTS) -> DataFrame:
+                 values: Sequence[str] = DEFAULT_LISTS, column: str = "category") -> DataFrame:
     """The searched and filtered records, every column."""
-    return rec.search_and_filter(_records(spark, tables_dir), term, values)
+    return rec.search_and_filter(_records(spark, tables_dir), term, values, column)
 
 
 def list_summary(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM,
-                 values: Sequence[str] = DEFAULT_LISTS) -> DataFrame:
+                 values: Sequence[str] = DEFAULT_LISTS, column: str = "category") -> DataFrame:
     """Headline figures plus the kept count, without the explorer's side outputs."""
-    return summ.list_summary(_records(spark, tables_dir), term, values)
+    return summ.list_summary(_records(spark, tables_dir), term, values, column)
 
 
 # SQL (DuckDB dialect) stating what some of the jobs above return,

@@ -41,34 +41,35 @@ def records_json_write(spark: SparkSession, tables_dir: str, output_dir: str | N
     return spark.read.schema("source string, item_count long").json(manifest_path)
 
 
-def _export_rows(spark: SparkSession, tables_dir: str, term: str, values: Sequence[str]) -> DataFrame:
-    kept = rec.search_and_filter(read_table(spark, tables_dir, "list_records"), term, values)
+def _export_rows(spark: SparkSession, tables_dir: str, term: str, values: Sequence[str],
+                 column: str) -> DataFrame:
+    kept = rec.search_and_filter(read_table(spark, tables_dir, "list_records"), term, values, column)
     return kept.select(*[c for c in kept.columns if c not in NOT_EXPORTED])
 
 
 def records_csv_export(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM,
                        values: Sequence[str] = DEFAULT_LISTS, title: str = DEFAULT_TITLE,
-                       output_dir: str | None = None) -> DataFrame:
+                       output_dir: str | None = None, column: str = "category") -> DataFrame:
     """Export the searched and filtered records as CSV named after ``title``; returns the rows."""
     out = output_dir or job_dir(spark, "records_csv_export", table_path(tables_dir, "list_records"))
-    rows = _export_rows(spark, tables_dir, term, values)
+    rows = _export_rows(spark, tables_dir, term, values, column)
     write_csv(rows, out, title, ["record_id"])
     return rows.select(*VIEW_COLUMNS)
 
 
 def records_workbook_export(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM,
                             values: Sequence[str] = DEFAULT_LISTS, title: str = DEFAULT_TITLE,
-                            output_dir: str | None = None) -> DataFrame:
+                            output_dir: str | None = None, column: str = "category") -> DataFrame:
     """Export the searched and filtered records as workbooks with a sheet named Data."""
     out = output_dir or job_dir(spark, "records_workbook_export", table_path(tables_dir, "list_records"))
-    rows = _export_rows(spark, tables_dir, term, values)
+    rows = _export_rows(spark, tables_dir, term, values, column)
     write_workbooks(rows, out, export_name(title), ["record_id"])
     return rows.select(*VIEW_COLUMNS)
 
 
 def list_explorer(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM,
                   values: Sequence[str] = DEFAULT_LISTS, title: str = DEFAULT_TITLE,
-                  output_dir: str | None = None) -> DataFrame:
+                  output_dir: str | None = None, column: str = "category") -> DataFrame:
     """Whole exploration job; returns the one-row summary.
 
     The headline figures over all rows come from one aggregation pass. The
@@ -79,7 +80,7 @@ def list_explorer(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM
     """
     out = output_dir or job_dir(spark, "list_explorer", table_path(tables_dir, "list_records"))
     records = read_table(spark, tables_dir, "list_records")
-    kept = rec.search_and_filter(records, term, values).checkpoint(eager=True)
+    kept = rec.search_and_filter(records, term, values, column).checkpoint(eager=True)
     report = {
         "category_distribution": summ.category_distribution(kept),
         "remark_distribution": summ.remark_distribution(kept),
@@ -91,4 +92,4 @@ def list_explorer(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM
     for name, df in report.items():
         df.write.mode("overwrite").json(os.path.join(out, name), ignoreNullFields=False)
     write_csv(kept.select(*[c for c in kept.columns if c not in NOT_EXPORTED]), out, title, ["record_id"])
-    return summ.list_summary(records, term, values)
+    return summ.list_summary(records, term, values, column)
