@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chemlists.operators import files as fl
 from chemlists.operators.partitioning import small_side
@@ -61,7 +62,8 @@ def newest_file_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pdf_table_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pdf.pdf_table_extract(_files(spark, tables_dir))
+    """Rows of every ruled table in landed PDF files; one row with an error for a file that gives none."""
+    return pdf.pdf_tables(_files(spark, tables_dir).where(F.lower("path").endswith(".pdf")))
 
 
 # SQL (DuckDB dialect) stating what these jobs return, for the tests.

@@ -1,16 +1,17 @@
-"""Landed PDF files to grid rows through a pluggable table extractor.
+"""PDF files to the rows of their ruled tables.
 
-An extractor is a function ``bytes -> iterable of (page, table_no, rows)``
-where ``rows`` is a list of cell lists, header first. The default uses
-pdfplumber when it is installed on the executors; without one, every file
-is reported with an error instead of failing the job.
+Reads files with a plain object table, plain or Flate streams and fonts with a
+Unicode map, as list publishers' office programs write them. Scanned, encrypted or damaged
+files, and those with packed objects, are reported with an error instead of failing the job.
 """
 
 from __future__ import annotations
 
-import importlib.util
-import io
-from collections.abc import Callable, Iterable
+import re
+import zlib
+from bisect import bisect
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,53 +23,232 @@ GRID_SCHEMA = ("file_id long, path string, method string, page int, table_no int
 
 Extractor = Callable[[bytes], Iterable[tuple[int, int, list]]]
 
-
-def pdfplumber_tables(content: bytes):
-    """Every non-empty table of every page, numbered per page from 1."""
-    import pdfplumber
-
-    with pdfplumber.open(io.BytesIO(content)) as pdf:
-        for page_no, page in enumerate(pdf.pages, 1):
-            tables = [t for t in (page.extract_tables() or []) if t]
-            for table_no, rows in enumerate(tables, 1):
-                yield page_no, table_no, rows
-
-
-def available_extractor() -> tuple[str, Extractor | None]:
-    """The first installed extractor backend, as (method name, function)."""
-    if importlib.util.find_spec("pdfplumber") is None:
-        return "none", None
-    return "pdfplumber", pdfplumber_tables
-
-
-def _decoder(method: str, extractor: Extractor | None):
+#: Lines closer than this many points are one line.
+SNAP = 3
+_REFERENCE = re.compile(rb"([0-9]+)\s+[0-9]+\s+R")
+_PLACES = re.compile(rb"([0-9]+) [0-9]+\s+((?:[0-9]{10} [0-9]{5} [nf]\s*)+)")
+_TOKEN = re.compile(rb"<(?P<hex>[0-9A-Fa-f\s]*)>|\((?P<text>(?:\\.|[^\\()])*)\)|/(?P<name>[^\s/<>\[\]()]+)"
+                    rb"|(?P<number>[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))|(?P<operator>[A-Za-z'\"]+[01*]?)", re.S)
+
+
+class _Objects:
+    """The numbered objects of a file."""
+
+    def __init__(self, data: bytes):
+        self.data, self.places = data, {}
+        at = re.search(rb"startxref\s+([0-9]+)\s+%%EOF\s*\Z", data)
+        seen = set()
+        while at and int(at[1]) not in seen:  # later versions of a file point to the earlier ones
+            seen.add(int(at[1]))
+            end = data.find(b"startxref", int(at[1]))
+            table, _, self.trailer = data[int(at[1]):end].partition(b"trailer")
+            for first, entries in _PLACES.findall(table):
+                for number, entry in enumerate(re.findall(rb"([0-9]{10}) [0-9]{5} ([nf])", entries), int(first)):
+                    if entry[1] == b"n":
+                        self.places.setdefault(number, int(entry[0]))
+            at = re.search(rb"/Prev\s+([0-9]+)", self.trailer)
+        if not self.places or b"/Encrypt" in self.trailer:
+            raise ValueError("no plain object table")
+
+    def entry(self, number: int) -> bytes:
+        """An object's text, without its stream."""
+        start = self.places[number]
+        return self.data[start:self.data.index(b"endobj", start)].partition(b"stream")[0]
+
+    def stream(self, number: int) -> bytes:
+        entry = self.entry(number)
+        start = re.compile(rb"stream\r?\n").match(self.data, self.places[number] + len(entry)).end()
+        length = re.search(rb"/Length\s+([0-9]+)(\s+[0-9]+\s+R)?", entry)
+        size = int(self.entry(int(length[1])).split()[3]) if length[2] else int(length[1])
+        body = self.data[start:start + size]
+        return zlib.decompress(body) if b"/FlateDecode" in entry else body
+
+    def linked(self, entry: bytes, key: bytes) -> list[int]:
+        """Numbers of the objects that ``key`` names in an entry."""
+        value = re.search(rb"/" + key + rb"\s*(\[[^\]]*\]|[0-9]+\s+[0-9]+\s+R)", entry)
+        return [int(n) for n in _REFERENCE.findall(value[1])] if value else []
+
+    def pages(self) -> Iterator[tuple[bytes, bytes]]:
+        """Each page's entry and its resources, in order."""
+        waiting = [(n, b"") for root in self.linked(self.trailer, b"Root") for n in self.linked(self.entry(root), b"Pages")]
+        seen = set()
+        while waiting:
+            number, above = waiting.pop()
+            if number in seen:
+                continue
+            seen.add(number)
+            entry = self.entry(number)
+            own = entry + b"".join(map(self.entry, self.linked(entry, b"Resources"))) if b"/Resources" in entry else above
+            if re.search(rb"/Type\s*/Pages\b", entry):
+                waiting += [(kid, own) for kid in reversed(self.linked(entry, b"Kids"))]
+            else:
+                yield entry, own
+
+    def letters(self, font: int) -> dict[bytes, str]:
+        """What the codes of a font stand for."""
+        known = {}
+        for unicode_map in self.linked(self.entry(font), b"ToUnicode"):
+            for kind, part in re.findall(rb"beginbf(char|range)(.*?)endbf", self.stream(unicode_map), re.S):
+                codes = [bytes.fromhex(c.decode()) for c in re.findall(rb"<([0-9A-Fa-f\s]*)>", part)]
+                step = 2 if kind == b"char" else 3
+                for code, last, first in zip(codes[::step], codes[step - 2::step], codes[step - 1::step]):
+                    start = int.from_bytes(code)
+                    for i in range(int.from_bytes(last) - start + 1 if step == 3 else 1):
+                        char = (int.from_bytes(first) + i).to_bytes(len(first))
+                        known[(start + i).to_bytes(len(code))] = char.decode("utf-16-be", "replace")
+        return known
+
+
+def _marks(content: bytes, fonts: dict[bytes, dict[bytes, str]]) -> tuple[list, list]:
+    """Texts (x, y, text) and drawn lines (x0, y0, x1, y1) of a page."""
+    texts, lines, path, values, saved = [], [], [], [], []
+    scale, font = (1.0, 0.0, 0.0, 1.0, 0.0, 0.0), {}
+    x = y = leading = 0.0
+
+    def place(px: float, py: float) -> tuple[float, float]:
+        a, b, c, d, e, f = scale
+        return a * px + c * py + e, b * px + d * py + f
+
+    def readable(code: bytes) -> str:
+        width = len(next(iter(font), b"?"))
+        return "".join(font.get(code[i:i + width], "") for i in range(0, len(code), width)) if font else code.decode("latin-1")
+
+    for token in _TOKEN.finditer(content):
+        kind, value = token.lastgroup, token[token.lastgroup]
+        if kind != "operator":
+            values.append(float(value) if kind == "number" else value if kind == "name" else readable(
+                bytes.fromhex(value.decode()) if kind == "hex" else re.sub(rb"\\(.)", rb"\1", value)))
+            continue
+        if value == b"Tf":
+            font = fonts.get(values[0], {})
+        elif value == b"BT":
+            x = y = 0.0
+        elif value in (b"Td", b"TD"):
+            x, y = x + values[0], y + values[1]
+            leading = -values[1] if value == b"TD" else leading
+        elif value == b"Tm":
+            x, y = values[4:6]
+        elif value == b"TL":
+            leading = values[0]
+        elif value == b"T*":
+            y -= leading
+        elif value in (b"Tj", b"TJ", b"'", b'"'):
+            y -= leading if value in (b"'", b'"') else 0
+            texts.append((*place(x, y), "".join(v for v in values if isinstance(v, str))))
+        elif value == b"q":
+            saved.append(scale)
+        elif value == b"Q" and saved:
+            scale = saved.pop()
+        elif value == b"cm":
+            a, b, c, d, _, _ = values
+            (e, f), (p, q, r, s, _, _) = place(*values[4:6]), scale
+            scale = (a * p + b * r, a * q + b * s, c * p + d * r, c * q + d * s, e, f)
+        elif value == b"re":
+            (left, low), (right, high) = place(*values[:2]), place(values[0] + values[2], values[1] + values[3])
+            path += [(left, low, right, low), (left, high, right, high), (left, low, left, high), (right, low, right, high)]
+        elif value == b"m":
+            start = place(*values)
+        elif value == b"l":
+            path.append((*start, *place(*values)))
+            start = place(*values)
+        elif value in (b"S", b"s", b"f", b"F", b"f*", b"B", b"B*", b"b", b"b*", b"n"):
+            lines += path if value != b"n" else []
+            path = []
+        values = []
+    return texts, [(min(a, c), min(b, d), max(a, c), max(b, d)) for a, b, c, d in lines]
+
+
+def _joined_lines(lines: list[tuple]) -> list[tuple[tuple, list[tuple]]]:
+    """Lines in groups whose frames touch, each with its frame, from the top of the page down."""
+    groups, before = [(line, [line]) for line in set(lines)], None
+    while len(groups) != before:
+        before, merged = len(groups), []
+        for frame, own in groups:
+            apart = []
+            for other, held in merged:
+                if (frame[0] <= other[2] + SNAP and other[0] <= frame[2] + SNAP
+                        and frame[1] <= other[3] + SNAP and other[1] <= frame[3] + SNAP):
+                    frame = (*map(min, frame[:2], other[:2]), *map(max, frame[2:], other[2:]))
+                    held += own
+                    own = held
+                else:
+                    apart.append((other, held))
+            merged = [*apart, (frame, own)]
+        groups = merged
+    return sorted(groups, key=lambda g: (-g[0][3], g[0][0]))
+
+
+def _apart(values: Iterable[float]) -> list[float]:
+    out: list[float] = []
+    for value in sorted(values):
+        if not out or value > out[-1] + SNAP:
+            out.append(value)
+    return out
+
+
+def page_tables(texts: list[tuple], lines: list[tuple]) -> Iterator[tuple[list[float], list[list[str]]]]:
+    """Column edges and rows of each ruled table, from marks; lines of text in a cell are kept apart by a line feed."""
+    for _, own in _joined_lines(lines):
+        across = _apart(a for a, b, c, d in own if c - a <= SNAP < d - b)
+        down = _apart(b for a, b, c, d in own if d - b <= SNAP < c - a)
+        if len(across) < 2 or len(down) < 2:
+            continue
+        cells: dict = defaultdict(lambda: defaultdict(list))
+        for x, y, text in sorted(texts, key=lambda t: (-t[1], t[0])):
+            if across[0] <= x < across[-1] and down[0] <= y < down[-1]:
+                cells[len(down) - 1 - bisect(down, y), bisect(across, x) - 1][y] += text.split()
+        yield across, [["\n".join(filter(None, map(" ".join, cells[row, column].values()))) if (row, column) in cells else ""
+                        for column in range(len(across) - 1)] for row in range(len(down) - 1)]
+
+
+def ruled_tables(content: bytes) -> Iterator[tuple[int, int, list[list[str]]]]:
+    """Page, number on the page and rows, header first, of every ruled table that holds text.
+
+    The first table of a page that has the columns of the last one before, but none of its header's names, is
+    its continuation, and gets that header. Framed notes between them don't count.
+    """
+    objects, letters = _Objects(content), {}
+    edges, header = None, []
+    for page, (entry, resources) in enumerate(objects.pages(), 1):
+        listed = re.search(rb"/Font\s*<<(.*?)>>", resources, re.S)
+        fonts = {}
+        for name, font in re.findall(rb"/(\S+)\s+([0-9]+)\s+[0-9]+\s+R", listed[1]) if listed else []:
+            if font not in letters:
+                letters[font] = objects.letters(int(font))
+            fonts[name] = letters[font]
+        marks = _marks(b"\n".join(map(objects.stream, objects.linked(entry, b"Contents"))), fonts)
+        found = [t for t in page_tables(*marks) if any(map(any, t[1]))]
+        top = True
+        for number, (across, rows) in enumerate(found, 1):
+            if len(across) > 2:  # others are framed notes
+                if top and across == edges and not set(filter(None, header)) & set(rows[0]):
+                    rows = [header, *rows]
+                top, edges, header = False, across, rows[0]
+            yield page, number, rows
+
+
+def _decoder(method: str, extractor: Extractor):
     def decode(file_id, path, content):
-        if extractor is None:
-            yield file_id, path, method, None, None, None, None, "no PDF extractor installed"
-            return
+        found = False
         try:
-            found = False
             for page, table_no, rows in extractor(content):
                 for row_no, cells in enumerate(rows):
                     found = True
                     yield (file_id, path, method, page, table_no, row_no,
                            [None if c is None else str(c) for c in cells], None)
-            if not found:
-                yield file_id, path, method, None, None, None, None, "no tables found"
+            error = None if found else "no tables found"
         except Exception as exc:  # a broken file must not fail the job
-            yield file_id, path, method, None, None, None, None, f"extraction failed: {type(exc).__name__}"
+            error = f"extraction failed: {type(exc).__name__}"
+        if error:
+            yield file_id, path, method, None, None, None, None, error
     return decode
 
 
-def pdf_table_extract(files: DataFrame, extractor: Extractor | None = None,
-                      method: str | None = None) -> DataFrame:
-    """Grid rows (row 0 is each table's header) of every landed '.pdf' file.
+def pdf_tables(files: DataFrame, extractor: Extractor = ruled_tables, method: str = "ruled_lines") -> DataFrame:
+    """Grid rows (row 0 is each table's header) of PDF files given as file_id, path and content.
 
-    Files that yield no table carry one row with ``error`` set and null grid
-    columns, so the outcome of every file is visible.
+    A file without tables, or damaged from some page on, has one row with ``error`` set and null grid
+    columns, so the outcome of every file is visible. Another ``extractor`` may take a file's bytes
+    and give (page, table_no, rows) for each table.
     """
-    if extractor is None:
-        method, extractor = available_extractor()
-    pdfs = files.filter(F.lower(F.col("path")).endswith(".pdf"))
-    return decode_documents(pdfs, ["file_id", "path", "content"], GRID_SCHEMA,
-                            _decoder(method or "custom", extractor))
+    return decode_documents(files, ["file_id", "path", "content"], GRID_SCHEMA, _decoder(method, extractor))
