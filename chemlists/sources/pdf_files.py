@@ -204,8 +204,8 @@ def page_tables(texts: list[tuple], lines: list[tuple]) -> Iterator[tuple[list[f
 def ruled_tables(content: bytes) -> Iterator[tuple[int, int, list[list[str]]]]:
     """Page, number on the page and rows, header first, of every ruled table that holds text.
 
-    The first table of a page that has the columns of the last one before, but none of its header's names, is
-    its continuation, and gets that header. Framed notes between them don't count.
+    A table that has the columns of the last one before, on this page or an earlier one, but none of its header's
+    names, is its continuation, and gets that header. Framed notes between them don't count.
     """
     objects, letters = _Objects(content), {}
     edges, header = None, []
@@ -218,12 +218,11 @@ def ruled_tables(content: bytes) -> Iterator[tuple[int, int, list[list[str]]]]:
             fonts[name] = letters[font]
         marks = _marks(b"\n".join(map(objects.stream, objects.linked(entry, b"Contents"))), fonts)
         found = [t for t in page_tables(*marks) if any(map(any, t[1]))]
-        top = True
         for number, (across, rows) in enumerate(found, 1):
             if len(across) > 2:  # others are framed notes
-                if top and across == edges and not set(filter(None, header)) & set(rows[0]):
+                if across == edges and not set(filter(None, header)) & set(rows[0]):
                     rows = [header, *rows]
-                top, edges, header = False, across, rows[0]
+                edges, header = across, rows[0]
             yield page, number, rows
 
 
