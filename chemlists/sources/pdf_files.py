@@ -25,6 +25,7 @@ Extractor = Callable[[bytes], Iterable[tuple[int, int, list]]]
 
 #: Lines closer than this many points are one line.
 SNAP = 3
+_DIGIT = re.compile("[0-9]")
 _REFERENCE = re.compile(rb"([0-9]+)\s+[0-9]+\s+R")
 _PLACES = re.compile(rb"([0-9]+) [0-9]+\s+((?:[0-9]{10} [0-9]{5} [nf]\s*)+)")
 _TOKEN = re.compile(rb"<(?P<hex>[0-9A-Fa-f\s]*)>|\((?P<text>(?:\\.|[^\\()])*)\)|/(?P<name>[^\s/<>\[\]()]+)"
@@ -205,7 +206,8 @@ def ruled_tables(content: bytes) -> Iterator[tuple[int, int, list[list[str]]]]:
     """Page, number on the page and rows, header first, of every ruled table that holds text.
 
     A table that has the columns of the last one before, on this page or an earlier one, but none of its header's
-    names, is its continuation, and gets that header. Framed notes between them don't count.
+    names, is its continuation, and gets that header. Framed notes between them don't count, and a first row
+    with digits is no header to pass on.
     """
     objects, letters = _Objects(content), {}
     edges, header = None, []
@@ -222,7 +224,10 @@ def ruled_tables(content: bytes) -> Iterator[tuple[int, int, list[list[str]]]]:
             if len(across) > 2:  # others are framed notes
                 if across == edges and not set(filter(None, header)) & set(rows[0]):
                     rows = [header, *rows]
-                edges, header = across, rows[0]
+                elif _DIGIT.search("".join(rows[0])):  # a table that begins without any header
+                    edges = None
+                else:
+                    edges, header = across, rows[0]
             yield page, number, rows
 
 
