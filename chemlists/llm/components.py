@@ -10,7 +10,8 @@ def _towards_smallest(links: DataFrame, larger: bool) -> DataFrame:
     """One step: link the neighbours of each node to the smallest of them and the node."""
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger \
         else links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    # Stored first, so that the join gets an exchange on each side and Spark may split the links of a hub.
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).checkpoint()
     near = both.join(least, "a")
     out = near.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b")) if larger \
         else near.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b")))
