@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from chemlists.tables import read_documents, read_table, table_path
 TABLE_STRIDE = 1_000_000
 # What Korean sources serve as CSV. The western code pages accept most Korean bytes, so they are not tried.
 KOREAN_DIALECTS = tuple((encoding, delimiter) for encoding in ("utf-8", "cp949") for delimiter in (",", ";", "\t"))
+# How PDF files, web pages and workbooks of the older binary format begin.
+NO_TABLE_FILE = re.compile(rb"%PDF-|\xd0\xcf\x11\xe0|(?:\xef\xbb\xbf)?\s*<[!?a-zA-Z]")
 FILE_ROWS = "reply_id long, source string, url string, fetched_at long, row_no int, fields map<string,string>"
 
 
@@ -179,9 +182,11 @@ def run_manifest(outcome: DataFrame) -> DataFrame:
 
 
 def decode_linked_file(reply_id, source, url, fetched_at, body):
-    """The records of one downloaded workbook or CSV file; none for anything else."""
-    if (body or b"")[:2] == b"PK":
+    """The records of one downloaded workbook or CSV file, told by how it begins; none for anything else."""
+    if body[:2] == b"PK":
         rows = wb.workbook_records(body) or []
+    elif NO_TABLE_FILE.match(body):
+        rows = []
     else:
         header, lines = table_lines(body, KOREAN_DIALECTS)
         rows = [(n, {k: v or None for k, v in zip(header, [*line, *[""] * len(header)])}) for n, line in enumerate(lines, 1)]
@@ -192,12 +197,11 @@ def decode_linked_file(reply_id, source, url, fetched_at, body):
 def linked_file_records(pages: DataFrame, replies: DataFrame, sources: DataFrame, work_dir: str) -> DataFrame:
     """Rows of the workbooks and CSV files that a run's pages link to, with the run.
 
-    A file is the newest reply to its URL, for the same source, that holds records. It is decoded
-    once, into ``work_dir``, however many runs link to it.
+    A file is the newest reply to its URL, for the same source, that holds records. The URL may be
+    of any form, such as download.do?id=1. A file is decoded once, into ``work_dir``, however many runs link to it.
     """
     links = disc.download_links(html.html_links(pages), sources)
-    wanted = _written(links.where(F.lower("url").rlike(r"\.(xlsx|csv)([?#].*)?$"))
-                           .select("run_id", "source", "url").distinct(), os.path.join(work_dir, "file_links"))
+    wanted = _written(links.select("run_id", "source", "url").distinct(), os.path.join(work_dir, "file_links"))
     fetched = (replies.where((F.col("status") == 200) & (F.octet_length("body") > 0))
                       .join(small_side(wanted.select("source", "url").distinct()), ["source", "url"], "left_semi")
                       .withColumn("fetched_at", F.unix_micros("fetched_at")))

@@ -101,3 +101,22 @@ def test_linked_files_follow_their_runs_and_are_decoded_once(spark, scratch):
     book_row, csv_row = {"물질명": "벤젠"}, {"물질명": "톨루엔", "비고": None}
     assert sorted((r.run_id, r.reply_id) for r in rows) == [(7, 1), (7, 4), (8, 1), (8, 4)]
     assert all(r.fields == (book_row if r.reply_id == 1 else csv_row) for r in rows)
+
+
+def test_linked_files_are_told_by_their_content_not_their_address(spark, scratch):
+    from chemlists.plans import kr_lists
+    from tests.test_decoders import xlsx
+    book = xlsx('<row r="1"><c r="A1" t="inlineStr"><is><t>물질명</t></is></c></row>'
+                '<row r="2"><c r="A2" t="inlineStr"><is><t>벤젠</t></is></c></row>')
+    # Made up for the test: the third link leads to a web page with commas, the fourth to a PDF file.
+    bodies = {"/down/download.do?id=1": book, "/excel/2": "물질명,비고\n톨루엔,\n".encode("cp949"),
+              "/down/download.do?id=3": b"\n<!DOCTYPE html><p>a, b\nc, d", "/down/download.do?id=4": b"%PDF-1.4 a, b\nc, d"}
+    page = "".join(f"<a href='{path}'>화학물질 목록</a>" for path in bodies)
+    pages = spark.createDataFrame([(1, 7, "mole_data", "https://h.test/list.do", page)],
+                                  "page_id long, run_id long, source string, url string, html string")
+    replies = spark.createDataFrame([(n, "mole_data", f"https://h.test{path}", 200, body) for n, (path, body) in enumerate(bodies.items(), 1)],
+                                    "reply_id long, source string, url string, status int, body binary").withColumn("fetched_at", F.timestamp_seconds(F.lit(1)))
+    sources = spark.createDataFrame([("mole_data", ["화학물질"], ["물질명"])],
+                                    "source string, keywords array<string>, expected_columns array<string>")
+    rows = kr_lists.linked_file_records(pages, replies, sources, scratch).collect()
+    assert {r.reply_id: r.fields for r in rows} == {1: {"물질명": "벤젠"}, 2: {"물질명": "톨루엔", "비고": None}}
