@@ -15,7 +15,8 @@ between, is encoded as one piece of its own.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+import re
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,10 @@ STORE_BYTES = 32_000_000
 
 #: How byte-level BPE splits a text before it merges bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: From so many white space characters on, a run is taken out before the split, whose lookahead fails on about a million.
+LONG_SPACE = 500_000
+#: White space as the split sees it: Python counts four control characters more.
+_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 _GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint32)
 
@@ -62,8 +67,8 @@ def pieces(text: bytes) -> list[bytes]:
     return [text[a:b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a tokenizer file in the tokenizers library's JSON format.
+def load_encoding(path: str, words: str = WORDS) -> tiktoken.Encoding:
+    """The byte-level BPE of a tokenizer file in the tokenizers library's JSON format, splitting by ``words``.
 
     Such a file writes each byte of a token as a printable character: those that are
     printable in Latin-1 as themselves, the others in order from U+0100 on. A token's id is its merge rank.
@@ -78,25 +83,45 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     special = {token["content"]: token["id"] for token in content["added_tokens"]}
     ranks = {bytes(byte[c] for c in token): rank for token, rank in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding(path, pat_str=words, mergeable_ranks=ranks, special_tokens=special)
 
 
 class ChunkStore:
     """Encodes pieces, and keeps the ids of recent ones within a number of bytes."""
 
     def __init__(self, path: str, most_bytes: int = STORE_BYTES):
+        self.path = path
         self.encoding = load_encoding(path)
         self.most = most_bytes // 2
         self.new: dict[bytes, np.ndarray] = {}
         self.old: dict[bytes, np.ndarray] = {}
         self.held = self.encoded = self.reused = 0
 
+    @cached_property
+    def space_encoding(self) -> tiktoken.Encoding:
+        """Takes white space as one word of any length."""
+        return load_encoding(self.path, r"\s+")
+
+    def fresh_ids(self, text: str) -> np.ndarray:
+        """The ids of a text, however long its runs of white space are."""
+        runs = [m.span() for m in _SPACE.finditer(text) if m.end() - m.start() >= LONG_SPACE] if len(text) >= LONG_SPACE else []
+        parts, done = [], 0
+        for start, end in runs:
+            # The last character goes with the word that follows, if one does.
+            if end < len(text) and not text.startswith(tuple(self.encoding.special_tokens_set), end):
+                end -= 1
+            parts += [self.encoding.encode_to_numpy(text[done:start], allowed_special="all"),
+                      self.space_encoding.encode_to_numpy(text[start:end], disallowed_special=())]
+            done = end
+        parts.append(self.encoding.encode_to_numpy(text[done:], allowed_special="all"))
+        return np.concatenate(parts).astype(np.int32)
+
     def ids(self, piece: bytes) -> np.ndarray:
         ids = self.new.get(piece)
         if ids is None:
             ids = self.old.get(piece)
             if ids is None:
-                ids = self.encoding.encode_to_numpy(piece.decode(), allowed_special="all").astype(np.int32)
+                ids = self.fresh_ids(piece.decode())
                 self.encoded += 1
             else:
                 self.reused += 1
