@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
-#: What later rounds could still add is below 0.85 ** 8, a quarter of a seed's weight.
+#: Rounds between two looks at how much is still on its way.
 ROUNDS = 8
 #: Half of what a host has that gets nothing over links and all of whose pages rules block.
 THRESHOLD = (1 - DAMPING) / 2
+#: Most that later rounds could add to all hosts together when the flow ends.
+TOLERANCE = THRESHOLD / 1000
 #: Hosts up to this many are joined by broadcast.
 BROADCAST_HOSTS = 200_000
 
@@ -73,10 +75,12 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(host, trust, distrust) after :data:`ROUNDS` rounds from seeds of the same columns.
+    """(host, trust, distrust) once the flow from seeds of the same columns has settled.
 
     Both flows run in one loop, over links and reversed links. A round is one join and
-    one sum per host; lineage is cut at the end of it all, since a round costs little.
+    one sum per host; every :data:`ROUNDS` rounds the amounts are stored and lineage is cut. What a round
+    adds over all hosts is at most DAMPING times what the one before added, which bounds all that is to come. The
+    largest change of a single host would not: many small amounts may meet at one host later.
     """
     shares = []
     for kind, a, b in (("trust", "source", "target"), ("distrust", "target", "source")):
@@ -86,12 +90,17 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     edges = shares[0].union(shares[1]).checkpoint()
     seeds = seeds.select("host", F.explode(F.map_from_arrays(F.array(F.lit("trust"), F.lit("distrust")),
                                                              F.array("trust", "distrust"))).alias("kind", "amount")).where("amount > 0")
-    now = seeds
-    for _ in range(ROUNDS):
-        moved = (now.join(edges, ["host", "kind"])
-                    .select(F.col("to").alias("host"), "kind", (F.col("amount") * F.col("share") * DAMPING).alias("amount")))
-        now = (moved.union(seeds.withColumn("amount", F.col("amount") * (1 - DAMPING)))
-                    .groupBy("host", "kind").agg(F.sum("amount").alias("amount")))
+    seeds = seeds.withColumn("amount", F.col("amount") * (1 - DAMPING)).checkpoint()
+    total = lambda amounts: amounts.agg(F.sum("amount")).first()[0] or 0.0
+    now, reached, to_come = seeds, total(seeds), float("inf")
+    while to_come > TOLERANCE:
+        for _ in range(ROUNDS):
+            moved = (now.join(edges, ["host", "kind"])
+                        .select(F.col("to").alias("host"), "kind", (F.col("amount") * F.col("share") * DAMPING).alias("amount")))
+            now = moved.union(seeds).groupBy("host", "kind").agg(F.sum("amount").alias("amount"))
+        now = now.checkpoint()
+        before, reached = reached, total(now)
+        to_come = (reached - before) * DAMPING ** ROUNDS / (1 - DAMPING ** ROUNDS)
     part = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("amount"))), F.lit(0.0)).alias(kind)
     return now.groupBy("host").agg(part("trust"), part("distrust"))
 
