@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chemlists.llm.components import components
-from chemlists.llm.rows import add_by_batch, without_ids
+from chemlists.llm.rows import add_by_batch, filter_by, without_ids
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -121,7 +121,24 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
 
 
 def first_of_each_group(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that have the smallest key of their group; rows with a null key stay."""
+    """The rows of ``docs`` that have the smallest key of their group; rows with a null key stay.
+
+    Where different texts share a key, each is judged by its own group.
+    """
     groups = near_duplicate_groups(docs, text, key)
-    dropped = groups.where(F.col(key) != F.col("component_id")).select(key).distinct().checkpoint()
-    return without_ids(docs, dropped, key)
+    later = F.col(key) != F.col("component_id")
+    dropped = (groups.groupBy(key).agg(F.bool_or(later).alias("_any"), F.bool_and(later).alias("_all"))
+                     .where("_any").checkpoint())
+    kept = without_ids(docs, dropped, key)
+    shared = dropped.where("not _all").select(key)
+    if shared.isEmpty():
+        return kept
+    copies = groups.where(later).join(shared, key, "left_semi").select(key, "fingerprint").distinct()
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        marked = with_fingerprints(rows.withColumn("_text", F.col(f"`{text}`").cast("string")), "_text")
+        return (marked.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+                      .join(copies, [key, "fingerprint"], "left_anti"))
+
+    return kept.union(filter_by(docs.join(shared, key, "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns)),
+                                {"fingerprint", "_text"}, firsts))
