@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemlists.llm import (bpe, decontamination, exact_dedup, personal_data, quality, secret_scan, sharding,
-                           simhash, url_filter)
+                           simhash, token_files, url_filter, whitening)
 from chemlists.llm.samples import sample_by_hash
 from chemlists.session import ensure_checkpoint_dir, shared_uri
 from chemlists.tables import read_table
@@ -27,6 +27,7 @@ URL_RULES = (
     url_filter.Rule("net", "/es/", "block"),
     url_filter.Rule("net", "/fr/", "block"),
 )
+COMPONENTS = 16
 #: Documents that the models of secrets are trained on at most.
 SECRET_SAMPLE_DOCS = 20_000
 
@@ -124,3 +125,30 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = new_digest_index(spark)
     index.add(docs)
     return index.verdicts(docs)
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's tokens lie in newly written token files, with a CRC-32 of them, as read back."""
+    folder = f"{shared_uri(spark)}/token-files/{uuid.uuid4().hex}"
+    token_files.write_tokens(read_table(spark, tables_dir, "documents"), tokenizer_path(), folder)
+    return token_files.read_documents(spark, folder).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 16 leading components of all distinct ones, in steps of 1/64.
+
+    ``deviation`` is the squared distance from the mean, times the square of the number of distinct vectors; null if it exceeds a long.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding").where(whitening.is_finite(F.col("embedding")))
+    steps = whitening.of_common_length(rows.select("vec_id", F.transform(
+        "embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("steps")), "steps")
+    model = whitening.fit(steps, "steps", COMPONENTS)
+    off = F.zip_with("steps", F.array(*map(F.lit, model.sums.tolist())), lambda x, s: x * model.n - s)
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
+    return whitening.whiten(steps.withColumn("deviation", deviation), "steps", model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "place").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
