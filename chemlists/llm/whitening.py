@@ -19,6 +19,8 @@ from chemlists.llm.eigen import leading_components
 from chemlists.llm.rows import add_by_batch
 from chemlists.session import ship_package
 
+MEETING = 16
+
 
 class Whitening(NamedTuple):
     """``n`` distinct vectors with their ``sums`` by dimension; ``variances`` and ``components`` (columns) of the leading ones."""
@@ -48,17 +50,21 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return values.reshape(len(vectors), -1) if len(vectors) else np.empty((0, 0))
 
 
-def _summed(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: T.DataType) -> np.ndarray:
-    """The sum of ``part(rows as a matrix)`` over all rows, added up within tasks first and then by entry."""
+def _added_up(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: T.DataType) -> DataFrame:
+    """One row for each task: the sum of ``part`` over its rows, taken as matrices."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(part(_matrix(b.column(0))).ravel() for b in batches if b.num_rows)
         if np.ndim(total):
             yield pa.RecordBatch.from_arrays([pa.array([total])], names=["entries"])
 
+    return rows.mapInArrow(run, T.StructType([T.StructField("entries", T.ArrayType(kind))]))
+
+
+def _summed(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: T.DataType) -> np.ndarray:
+    """The sum of ``part`` over all rows. The tasks' sums meet in :data:`MEETING` further tasks, whose sums reach the driver."""
     ship_package(vectors.sparkSession)
-    entries = vectors.mapInArrow(run, T.StructType([T.StructField("entries", T.ArrayType(kind))]))
-    sums = entries.select(F.posexplode("entries").alias("place", "entry")).groupBy("place").agg(F.sum("entry").alias("entry"))
-    return np.array([r.entry for r in sums.orderBy("place").collect()])
+    sums = _added_up(_added_up(vectors, part, kind).repartition(MEETING), lambda x: x.sum(axis=0), kind).collect()
+    return np.sum([r.entries for r in sums], axis=0) if sums else np.empty(0)
 
 
 def fit(rows: DataFrame, vector: str, most: int) -> Whitening:
