@@ -24,8 +24,6 @@ from chemlists.tables import read_documents, read_table, table_path
 
 # Scraped rows are positioned after their table: table_no * TABLE_STRIDE + row_no.
 TABLE_STRIDE = 1_000_000
-# What Korean sources serve as CSV. The western code pages accept most Korean bytes, so they are not tried.
-KOREAN_DIALECTS = tuple((encoding, delimiter) for encoding in ("utf-8", "cp949") for delimiter in (",", ";", "\t"))
 # How PDF files, web pages and workbooks of the older binary format begin.
 NO_TABLE_FILE = re.compile(rb"%PDF-|\xd0\xcf\x11\xe0|(?:\xef\xbb\xbf)?\s*<[!?a-zA-Z]")
 FILE_ROWS = "reply_id long, source string, url string, fetched_at long, row_no int, fields map<string,string>"
@@ -188,8 +186,8 @@ def decode_linked_file(reply_id, source, url, fetched_at, body):
     elif NO_TABLE_FILE.match(body):
         rows = []
     else:
-        header, lines = table_lines(body, KOREAN_DIALECTS)
-        rows = [(n, {k: v or None for k, v in zip(header, [*line, *[""] * len(header)])}) for n, line in enumerate(lines, 1)]
+        header, lines = table_lines(body)
+        rows = ((n, {k: v or None for k, v in zip(header, [*line, *[""] * len(header)])}) for n, line in enumerate(lines, 1))
     for row_no, fields in rows:
         yield reply_id, source, url, fetched_at, row_no, fields
 

@@ -82,24 +82,34 @@ def test_usable_check():
     assert list(api_replies.check_reply(1, 1, "s", "list", 1, "xml", b"<a/>"))[0][-1] is True
 
 
+def csv_of(content: bytes):
+    form, header, rows = csv_files.read_csv(content)
+    return form, header, list(rows)
+
+
 def test_csv_dialects():
-    fmt, rows = csv_files.csv_records(b"a;b\r\n1;2\r\n\r\n3;\r\n")
-    assert fmt == "utf-8/;"
-    assert rows == [(1, {"a": "1", "b": "2"}), (2, {"a": "3", "b": None})]
-    fmt, rows = csv_files.csv_records("﻿Name,Cas\n\"x, y\",\"he said \"\"hi\"\"\"\nz\n".encode("utf-8"))
-    assert fmt == "utf-8/,"
-    assert rows == [(1, {"Name": "x, y", "Cas": 'he said "hi"'}), (2, {"Name": "z", "Cas": None})]
-    # cp1252 is tried first and decodes these Korean bytes, so it wins by the candidate order.
-    fmt, _ = csv_files.csv_records("물질명,CAS\n벤젠,71-43-2\n".encode("cp949"))
-    assert fmt == "cp1252/,"
-    # 0x81 is undefined in cp1252, so this file falls through to cp949.
-    fmt, rows = csv_files.csv_records("물질명,CAS\n갂,71-43-2\n".encode("cp949"))
-    assert fmt == "cp949/," and rows == [(1, {"물질명": "갂", "CAS": "71-43-2"})]
-    fmt, rows = csv_files.csv_records("Name,Cas\nÉthane, 1 \n".encode("cp1252"))
-    assert fmt == "cp1252/," and rows == [(1, {"Name": "Éthane", "Cas": " 1 "})]
-    fmt, rows = csv_files.csv_records(b"only\none\n")
-    assert fmt == "utf-8/," and rows == [(1, {"only": "one"})]
-    assert csv_files.csv_records(b"") == ("utf-8/,", [])
+    assert csv_of(b"a;b\r\n1;2\r\n\r\n3;\r\n") == ("utf-8/semicolon", ["a", "b"], [["1", "2"], ["3", ""]])
+    assert csv_of('\ufeffName,Cas\n"x, y","he said ""hi"""\nz\n'.encode()) == ("utf-8/comma", ["Name", "Cas"], [["x, y", 'he said "hi"'], ["z"]])
+    assert csv_of("물질명\tCAS\n벤젠\t71-43-2\n".encode("cp949")) == ("cp949/tab", ["물질명", "CAS"], [["벤젠", "71-43-2"]])
+    # These western bytes decode as Korean too, but not into words.
+    assert csv_of("Name,Cas\nÉthane, 1 \n".encode("cp1252")) == ("cp1252/comma", ["Name", "Cas"], [["Éthane", " 1 "]])
+    assert csv_of(b"n,\x81\x8d\n") == ("latin-1/comma", ["n", "\x81\x8d"], [])
+    assert csv_of(b"only\none\n") == ("utf-8/comma", ["only"], [["one"]])
+    assert csv_of(b"") == ("utf-8/comma", [], [])
+
+
+def test_only_line_feeds_end_a_csv_row():
+    assert csv_of(b'a,b\r\nx\ry,"1\r2\r\n3\n4"\r\n\r,\xef\xb7\x90r\n')[2] == [["x\ry", "1\r2\r\n3\n4"], ["\r", "\ufdd0r"]]
+
+
+def test_csv_memory_does_not_grow_with_the_file():
+    import tracemalloc
+
+    content = b"name,cas\n" + b"benzene,71-43-2\r\n" * 400_000
+    tracemalloc.start()
+    assert sum(1 for _ in csv_files.read_csv(content)[2]) == 400_000
+    assert tracemalloc.get_traced_memory()[1] < 12_000_000  # a piece of text, in bytes and decoded, not the rows
+    tracemalloc.stop()
 
 
 def xlsx(sheet_xml, shared=None):
@@ -162,6 +172,16 @@ def test_html_links():
     ]
 
 
+def test_text_is_what_the_page_shows():
+    links = "<a href=x>one<br>two</a><a href=y>a<b>b</b><span hidden>no</span>c</a><a href=z><div>p</div><div>q</div></a>"
+    assert [t[6] for t in html_pages.decode_links(1, "s", "http://h/", links)] == ["one two", "abc", "p q"]
+    cells = lambda html: [t[8] for t in html_pages.decode_tables(1, 1, "s", html)]
+    assert cells("<table><tr><td>Benzene<br>71-43-2<td style='display: none'>x<td>y<tr hidden><td>a<td>b<tr><td>c<p hidden>no<p>yes</td></table>") == [
+        [["Benzene 71-43-2", "", "y"], ["", ""], ["c yes"]]]
+    assert cells("<table><tr><td hidden><ul><li>in</ul>x</td><td>out</td></tr></table><div style='visibility:hidden'><table><tr><td>u</table></div>"
+                 "<table><tr><td>v</table>") == [[["", "out"]], [[""]], [["v"]]]
+
+
 def test_link_inside_a_cell_ends_with_the_cell():
     page = "<table><tr><td><a href='a.xlsx'>list<td>more</a></td></tr></table><a href=b.csv>b</a>"
     rows = list(html_pages.decode_links(1, "s", "https://h.test/", page))

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from chemlists.plans import envelopes, eu_lists, kr_lists, pdf_lists
-from chemlists.sources.csv_files import choose_dialect
+from chemlists.sources.csv_files import read_csv
 from chemlists.sources.html_pages import page_tables
 from chemlists.tables import read_table
 
@@ -37,8 +37,9 @@ def test_csv_downloads(spark, tables, scratch):
                 best[r.request_id] = r
     want = {}
     for r in best.values():
-        lines = [x for x in choose_dialect(r.body)[2] if x]
-        if lines and len(lines[0]) > 1:
+        _, header, rows = read_csv(r.body)
+        lines = [header, *rows]
+        if len(header) > 1:
             for n, line in enumerate(lines[1:], 1):
                 cells = dict(zip([h.lower().replace(" ", "_").replace(".", "_") for h in lines[0]], [*line, *[""] * len(lines[0])]))
                 want[r.request_id, n] = (r.reply_id, r.source, {k: v.strip() if v else None for k, v in cells.items()})
