@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chemlists.llm import (bpe, decontamination, exact_dedup, personal_data, quality, secret_scan, sharding,
+from chemlists.llm import (bpe, decontamination, event_log, exact_dedup, personal_data, quality, secret_scan, sharding,
                            simhash, token_files, url_filter, whitening)
 from chemlists.llm.samples import sample_by_hash
 from chemlists.session import ensure_checkpoint_dir, shared_uri
@@ -152,3 +152,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
         F.get(explained, "place").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def chat_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages of every conversation, rebuilt from its log of streamed pieces, edits and regenerations."""
+    return event_log.final_messages(read_table(spark, tables_dir, "chat_log"))
