@@ -10,11 +10,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from chemlists.plans import envelopes, eu_lists, exploration, exports, kr_lists, landing, pdf_lists, registry
+from chemlists.plans import envelopes, eu_lists, exploration, exports, kr_lists, landing, pdf_lists, registry, substances
 from chemlists.session import build_session
 from chemlists.streaming import landed_files, xml_exports
 
-MODULES = (exploration, registry, landing, pdf_lists, eu_lists, kr_lists, envelopes, exports,
+MODULES = (exploration, registry, substances, landing, pdf_lists, eu_lists, kr_lists, envelopes, exports,
            landed_files, xml_exports)
 
 

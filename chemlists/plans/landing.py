@@ -13,6 +13,7 @@ from chemlists.session import ensure_checkpoint_dir
 from chemlists.sources import csv_files as csvf
 from chemlists.sources import pdf_files as pdf
 from chemlists.sources import workbooks as wb
+from chemlists.sources.arrow import decode_documents
 from chemlists.tables import read_documents, read_table
 
 DEFAULT_CUTOFF = "2025-01-01 00:00:00"
@@ -61,6 +62,30 @@ def newest_file_records(spark: SparkSession, tables_dir: str) -> DataFrame:
             .join(chosen, "file_id", "inner").select("folder", "file_id", "row_no", "fields"))
 
 
+def count_records(file_id, path, content):
+    """(file_id, path, whether it could be read, how many records it gave) of a CSV or workbook file."""
+    rows = csvf.decode_csv(file_id, path, content) if path.endswith(".csv") else wb.workbook_records(content)
+    yield file_id, path, rows is not None, sum(1 for _ in rows or ())
+
+
+def landed_file_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What reading each landed file gave: its number of records, or why there are none.
+
+    Files in formats that are not read, such as older binary workbooks, are named as such. Each data file is read once, where it lies.
+    """
+    files = _files(spark, tables_dir)
+    path, name = F.col("path"), F.substring_index("path", "/", -1)
+    shape = F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1)))
+    known = (F.when(fl.is_partial(path), "partial").when(F.octet_length("content") == 0, "empty")
+              .when(~fl.ends_with_any(path, fl.DATA_SUFFIXES), "other_format"))
+    unread = files.where(known.isNotNull()).select("file_id", "path", shape.alias("format"), known.alias("status"), F.lit(0).cast("long").alias("n_records"))
+    counted = decode_documents(files.where(known.isNull()), ["file_id", "path", "content"],
+                               "file_id long, path string, readable boolean, n_records long", count_records)
+    read = counted.select("file_id", "path", shape.alias("format"),
+                          F.when(~F.col("readable"), "damaged").when(F.col("n_records") == 0, "no_records").otherwise("ok").alias("status"), "n_records")
+    return unread.union(read)
+
+
 def pdf_table_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every ruled table in landed PDF files; one row with an error for a file that gives none."""
     return pdf.pdf_tables(_files(spark, tables_dir).where(F.lower("path").endswith(".pdf")))

@@ -86,32 +86,17 @@ def shared_dir(spark: SparkSession) -> str:
     return root
 
 
-_CODE_DIGEST: list[str] = []
-
-
-def code_digest() -> str:
-    """Digest of this package's source, so outputs of different versions never mix."""
-    if not _CODE_DIGEST:
-        h = hashlib.sha1()
-        root = os.path.dirname(os.path.abspath(__file__))
-        for folder, dirs, files in sorted(os.walk(root)):
-            dirs.sort()
-            for name in sorted(files):
-                if name.endswith(".py"):
-                    with open(os.path.join(folder, name), "rb") as f:
-                        h.update(name.encode() + b"\x00" + f.read())
-        _CODE_DIGEST.append(h.hexdigest()[:12])
-    return _CODE_DIGEST[0]
+#: Raised when jobs begin to store their output or progress differently, so that what they stored before is left aside.
+STORED_FORMAT = 2
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable output folder for ``job`` over the given inputs.
 
-    The folder name includes a digest of the input locations and of the
-    package source, so reruns of the same code over the same inputs replace
-    (or, for streams, resume) the same output, and nothing else mixes in.
+    The folder name includes a digest of the input locations, so reruns over the
+    same inputs replace (or, for streams, resume) the same output, also after an update of this package.
     """
-    key = "\x00".join([code_digest(), *(os.path.abspath(p) for p in inputs)])
+    key = "\x00".join([str(STORED_FORMAT), *(os.path.abspath(p) for p in inputs)])
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "chemlists-jobs", job, digest)
 

@@ -1,34 +1,32 @@
-"""Workbook (.xlsx) export through a Python data source writer.
+"""Workbook (.xlsx) export through Spark's own file writer.
 
-Every task writes its partition as one or more workbooks with a single
-sheet, starting a new workbook whenever the sheet row limit is reached.
-Files are written with Python's own file API, so the target folder must be a
-path every executor can open (a local or mounted shared folder).
-Workbooks are written with the standard library (zip + XML).
+Every task turns its rows into one or more workbooks with a single sheet, starting a new one whenever the sheet row
+limit is reached. Spark writes each as a file, on any file system it knows and with its usual commit, so tasks that fail or run twice
+leave nothing. Once all are written, they are moved to their names.
 """
 
 from __future__ import annotations
 
+import io
 import itertools
 import math
 import os
 import re
 import uuid
 import zipfile
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
 from xml.sax.saxutils import escape
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chemlists.session import ship_package
+from chemlists.storage import file_system
 
 # Data rows a sheet holds below its header row.
 SHEET_DATA_ROWS = 1_048_575
 
-FORMAT = "chemlists_xlsx"
-
 _ILLEGAL_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_x[0-9A-Fa-f]{4}_")
 
 _CONTENT_TYPES = (
@@ -87,18 +85,14 @@ def _cell(ref: str, v) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{_cell_text(str(v))}</t></is></c>'
 
 
-def write_workbook(path: str, header: list[str], rows: Iterable, sheet: str = "Data",
-                   attempt: str = "0") -> int:
-    """Write one single-sheet workbook: header row, then ``rows``; nulls are empty cells.
+def workbook(header: list[str], rows: Iterable, sheet: str = "Data") -> bytes:
+    """One single-sheet workbook: header row, then ``rows``; nulls are empty cells.
 
-    Rows are streamed into the sheet as they come, so memory does not grow
-    with the sheet. The workbook is built under an attempt-specific name and
-    moved into place, so a retried or speculative task never leaves a
-    half-written file. Returns the number of data rows written.
+    Rows are packed as they come, so memory holds the packed workbook only. The archive's comment is a line feed.
     """
     letters = [_column_letters(i) for i in range(len(header))]
-    tmp = f"{path}.attempt-{attempt}"
-    with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as z:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr("[Content_Types].xml", _CONTENT_TYPES)
         z.writestr("_rels/.rels", _ROOT_RELS)
         z.writestr("xl/workbook.xml", _book(sheet))
@@ -107,86 +101,46 @@ def write_workbook(path: str, header: list[str], rows: Iterable, sheet: str = "D
             f.write(b'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                     b'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
                     b'<sheetData>')
-            r = 0
             for r, values in enumerate(itertools.chain([header], rows), 1):
                 cells = "".join(_cell(f"{letters[i]}{r}", v) for i, v in enumerate(values))
                 f.write(f'<row r="{r}">{cells}</row>'.encode("utf-8"))
             f.write(b"</sheetData></worksheet>")
-    os.replace(tmp, path)
-    return r - 1
-
-
-@dataclass
-class WorkbookCommit(WriterCommitMessage):
-    files: list = field(default_factory=list)
-    rows: int = 0
-
-
-class WorkbookWriter(DataSourceArrowWriter):
-    def __init__(self, options: dict, columns: list[str]):
-        self.folder = options["path"]
-        self.prefix = options.get("prefix", "part")
-        self.sheet = options.get("sheet", "Data")
-        self.limit = int(options.get("rowsPerSheet", SHEET_DATA_ROWS))
-        self.columns = columns
-
-    def write(self, iterator):
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        part = ctx.partitionId()
-        attempt = f"{ctx.stageId()}-{ctx.taskAttemptId()}"
-        os.makedirs(self.folder, exist_ok=True)
-        files, total = [], 0
-        rows = (row for batch in iterator for row in zip(*(column.to_pylist() for column in batch.columns)))
-        # Each workbook takes the next sheet-full of rows straight from the
-        # task's iterator; a partition with no rows writes no file.
-        for first in rows:
-            name = os.path.join(self.folder, f"{self.prefix}-{part:05d}-{len(files):03d}.xlsx")
-            sheet_rows = itertools.chain([first], itertools.islice(rows, self.limit - 1))
-            total += write_workbook(name, self.columns, (list(r) for r in sheet_rows), self.sheet, attempt)
-            files.append(name)
-        return WorkbookCommit(files=files, rows=total)
-
-    def commit(self, messages):
-        return None
-
-    def abort(self, messages):
-        for m in messages:
-            for f in getattr(m, "files", []) or []:
-                if os.path.exists(f):
-                    os.remove(f)
+        z.comment = b"\n"
+    return packed.getvalue()
 
 
-class WorkbookDataSource(DataSource):
-    """``df.write.format('chemlists_xlsx').option('path', folder).save()``."""
-
-    @classmethod
-    def name(cls):
-        return FORMAT
-
-    def writer(self, schema, overwrite):
-        return WorkbookWriter(self.options, [f.name for f in schema.fields])
+def _workbooks(df: DataFrame, rows_per_sheet: int) -> DataFrame:
+    """A row for each workbook of a partition, without its last byte."""
+    columns = df.columns
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for first in rows:
+            book = workbook(columns, itertools.chain([first], itertools.islice(rows, rows_per_sheet - 1)))
+            yield pa.RecordBatch.from_pydict({"book": pa.array([book[:-1]], pa.binary())})
 
-def register(spark: SparkSession) -> None:
-    ship_package(spark)
-    spark.dataSource.register(WorkbookDataSource)
+    ship_package(df.sparkSession)
+    return df.mapInArrow(pack, "book binary")
 
 
 def write_workbooks(df: DataFrame, folder: str, name: str, order: list[str],
                     rows_per_sheet: int = SHEET_DATA_ROWS) -> str:
     """Write ``df`` as workbooks named ``<name>-NNNNN-NNN.xlsx``; returns their folder.
 
-    Each export gets a folder of its own under ``folder/<name>``, so it never mixes with an earlier one.
-
-    Each task writes its own partition, sorted by ``order``, starting a new
-    workbook whenever a sheet is full; no count or shuffle precedes the write.
+    ``folder`` is any path or URI that Spark can write to. Each export gets a folder of its own under ``folder/<name>``, so it never
+    mixes with an earlier one. Each task writes its own partition, sorted by ``order``; no count or shuffle precedes the write.
     """
-    register(df.sparkSession)
     path = os.path.join(folder, name, uuid.uuid4().hex)
-    (df.sortWithinPartitions(*order)
-       .write.format(FORMAT).mode("overwrite")
-       .option("path", path).option("prefix", name).option("sheet", "Data")
-       .option("rowsPerSheet", str(rows_per_sheet)).save())
+    parts = os.path.join(path, "_parts")
+    fs, at = file_system(df.sparkSession, path)
+    try:
+        # The text writer ends every row with a line feed: the byte that each workbook was cut short of.
+        (_workbooks(df.sortWithinPartitions(*order), rows_per_sheet).select(F.col("book").cast("string"))
+            .write.option("maxRecordsPerFile", 1).option("lineSep", "\n").option("compression", "none").text(parts))
+        for part in fs.listStatus(at(parts)):
+            number = re.match(r"part-(\d+)-.*-c(\d+)", part.getPath().getName())
+            if number and part.getLen():
+                fs.rename(part.getPath(), at(os.path.join(path, f"{name}-{number[1]}-{number[2]}.xlsx")))
+    finally:
+        fs.delete(at(parts), True)
     return path

@@ -7,14 +7,13 @@ the first check it fails; only files classified 'ok' are read further.
 
 from __future__ import annotations
 
-import json
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chemlists.sources.arrow import decode_documents
-from chemlists.sources.values import json_fields, json_text
+from chemlists.sources.values import Number, json_fields, json_text, parse_json
 
 # Keys of which a catalog must hold at least one.
 CATALOG_KEYS = ("svhc", "annex_xiv", "annex_xvii")
@@ -38,7 +37,7 @@ def validate(kind: str, body: bytes | None):
     if not text.strip():
         return "blank", None
     try:
-        value = json.loads(text)
+        value = parse_json(text)
     except (ValueError, RecursionError):
         return "invalid_json", None
     if not isinstance(value, dict):
@@ -52,7 +51,8 @@ def validate(kind: str, body: bytes | None):
 
 
 def _int_or_none(v):
-    return v if type(v) is int and -(2**63) <= v < 2**63 else None
+    whole = isinstance(v, Number) and v.removeprefix("-").isdecimal()
+    return int(v) if whole and -(2**63) <= int(v) < 2**63 else None
 
 
 def _records(data, category, description, named):

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import json
-import math
 import re
 import sys
 import xml.etree.ElementTree as ET
+from collections.abc import Callable, Iterator
 
 # JSON sets no limit to the digits of a number; Python does unless told otherwise.
 sys.set_int_max_str_digits(0)
@@ -20,56 +20,107 @@ def storable(text: str) -> str:
     return text if text.isascii() else _LONE_SURROGATE.sub("\ufffd", text)
 
 
+class Number(str):
+    """A JSON number as its document writes it."""
+
+
+_JSON = json.JSONDecoder(parse_float=Number, parse_int=Number, parse_constant=Number)
+_JSON_SPACE = re.compile(r"[ \t\n\r]*")
+# Characters or bytes of an XML document that are parsed at once.
+_PIECE = 1 << 16
+
+
+def _compact(v) -> str:
+    if isinstance(v, Number):
+        return v
+    if isinstance(v, dict):
+        return "{" + ",".join(f"{_compact(k)}:{_compact(x)}" for k, x in v.items()) + "}"
+    return "[" + ",".join(map(_compact, v)) + "]" if isinstance(v, list) else json.dumps(v, ensure_ascii=False)
+
+
 def json_text(v):
-    """A JSON value as a field: strings as is, scalars as JSON text, nested as compact JSON.
+    """A JSON value as a field: strings as is, scalars as written, nested as compact JSON.
 
     null and NaN become null.
     """
-    if v is None:
+    if v is None or isinstance(v, Number) and v == "NaN":
         return None
     if isinstance(v, str):
-        return storable(v)
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, (int, float)):
-        return json.dumps(v)
-    return storable(json.dumps(v, ensure_ascii=False, separators=(",", ":")))
+        return storable(str(v))
+    return storable(_compact(v))
 
 
 def json_fields(obj: dict) -> dict:
     return {storable(str(k)): json_text(v) for k, v in obj.items()}
 
 
-def parse_json_bytes(body):
-    """Parse UTF-8 JSON; (True, value) or (False, None). A bare NaN is accepted."""
-    if body is None:
-        return False, None
-    try:
-        text = body.decode("utf-8") if isinstance(body, (bytes, bytearray)) else body
-        return True, json.loads(text)
-    except (UnicodeDecodeError, ValueError, RecursionError):
-        return False, None
+def parse_json(text: str):
+    """The value of a JSON document, with numbers as :class:`Number`; a bare NaN is accepted. ValueError if it is malformed."""
+    return _JSON.decode(text)
 
 
-def parse_xml(doc):
-    """Parse an XML document (text or bytes); the root element or None when malformed.
+def json_items(body: bytes) -> Iterator[tuple[int, object]]:
+    """The elements of a JSON list with their positions from 1, parsed one at a time; any other document is a single one.
 
-    Bytes in an encoding that the parser lacks, such as the Korean ones, are decoded first; one that
-    nobody knows makes the document malformed.
+    A malformed document gives what comes before the fault, then ValueError or RecursionError.
     """
-    if doc is None:
+    text = body.decode("utf-8")
+    skip = lambda at: _JSON_SPACE.match(text, at).end()
+    at, position = skip(0), 1
+    if text[at:at + 1] != "[":
+        yield 1, parse_json(text)
+        return
+    at = skip(at + 1)
+    while position > 1 or text[at:at + 1] != "]":
+        value, at = _JSON.raw_decode(text, at)
+        yield position, value
+        at, position = skip(at), position + 1
+        if text[at:at + 1] == "]":
+            break
+        if text[at:at + 1] != ",":
+            raise ValueError(f"no comma at {at}")
+        at = skip(at + 1)
+    if skip(at + 1) != len(text):
+        raise ValueError(f"more after the list at {at + 1}")
+
+
+def is_json(body: bytes | None) -> bool:
+    try:
+        return body is not None and all(True for _ in json_items(body))
+    except (ValueError, RecursionError):
+        return False
+
+
+def _xml_pieces(doc: str | bytes) -> Iterator[str | bytes]:
+    """The document in pieces. Bytes in an encoding that the parser lacks, such as the Korean ones, are decoded first."""
+    if not isinstance(doc, str) and (declared := _XML_ENCODING.match(doc)):
+        name = declared[1].decode()
+        if name.lower() not in ("utf-8", "utf-16", "us-ascii", "iso-8859-1"):
+            # Korean servers call the larger code page by the smaller one's name.
+            doc = doc[declared.end():].decode("cp949" if name.lower() in ("euc-kr", "ks_c_5601-1987") else name)
+    for at in range(0, len(doc), _PIECE):
+        yield doc[at:at + _PIECE]
+
+
+class _Nothing:
+    """Parser target that keeps nothing."""
+
+    def close(self):
         return None
+
+
+def is_xml(doc: str | bytes | None) -> bool:
+    """Whether a document is well-formed; one in an encoding that nobody knows isn't."""
+    if doc is None:
+        return False
+    parser = ET.XMLParser(target=_Nothing())
     try:
-        if not isinstance(doc, str) and (declared := _XML_ENCODING.match(doc)):
-            name = declared[1].decode()
-            if name.lower() not in ("utf-8", "utf-16", "us-ascii", "iso-8859-1"):
-                # Korean servers call the larger code page by the smaller one's name.
-                doc = doc[declared.end():].decode("cp949" if name.lower() in ("euc-kr", "ks_c_5601-1987") else name)
-        return ET.fromstring(doc)
+        for piece in _xml_pieces(doc):
+            parser.feed(piece)
+        parser.close()
     except (ET.ParseError, ValueError, LookupError):
-        return None
+        return False
+    return True
 
 
 def eu_key(tag: str) -> str:
@@ -82,21 +133,74 @@ def item_key(tag: str) -> str:
     return tag.lower().replace(" ", "_")
 
 
-def element_records(root, row_tag: str, key) -> list[tuple[int, dict]]:
-    """One record per ``row_tag`` element below the root, in document order.
+class _Row:
+    __slots__ = ("depth", "position", "fields", "key", "text")
+
+    def __init__(self, depth: int, position: int):
+        self.depth, self.position, self.fields = depth, position, {}
+        self.key = None     # of the open child
+        self.text = None    # its pieces, until an element begins in it
+
+
+class _Rows:
+    """Parser target that keeps the rows which have ended since they were last taken."""
+
+    def __init__(self, row_tag: str, key: Callable[[str], str]):
+        self.row_tag, self.key = row_tag, key
+        self.depth = self.seen = 0
+        self.open: list[_Row] = []
+        self.done: list[tuple[int, dict]] = []
+
+    def start(self, tag, attrs):
+        self.depth += 1
+        for row in self.open:
+            if self.depth == row.depth + 1:
+                row.key, row.text = self.key(tag), []
+                row.fields[row.key] = None
+            elif row.text is not None:
+                self._keep(row)
+        if tag == self.row_tag and self.depth > 1:
+            self.seen += 1
+            self.open.append(_Row(self.depth, self.seen))
+
+    def data(self, text):
+        for row in self.open:
+            if row.text is not None:
+                row.text.append(text)
+
+    def end(self, tag):
+        for row in self.open:
+            if self.depth == row.depth + 1 and row.text is not None:
+                self._keep(row)
+        if self.open and self.open[-1].depth == self.depth:
+            row = self.open.pop()
+            self.done.append((row.position, row.fields))
+        self.depth -= 1
+
+    def close(self):
+        return None
+
+    def _keep(self, row: _Row):
+        row.fields[row.key] = "".join(row.text).strip() if row.text else None
+        row.text = None
+
+    def take(self) -> list[tuple[int, dict]]:
+        done, self.done = self.done, []
+        return done
+
+
+def xml_records(doc: str | bytes, row_tag: str, key: Callable[[str], str]) -> Iterator[tuple[int, dict]]:
+    """Position and fields of each ``row_tag`` element below the root of a well-formed document, as each one ends.
 
     Direct children become fields: the text before a child's first nested
     element, stripped (no text gives null); a repeated key keeps the last
     child; attributes are ignored. The root itself never counts, and a
-    namespaced tag does not match a plain ``row_tag``.
+    namespaced tag does not match a plain ``row_tag``. Memory holds one record and a piece of the document.
     """
-    out = []
-    for pos, el in enumerate(root.iterfind(".//" + row_tag), 1):
-        fields = {}
-        for child in el:
-            if not isinstance(child.tag, str):
-                continue
-            text = child.text
-            fields[key(child.tag)] = None if text is None else text.strip()
-        out.append((pos, fields))
-    return out
+    rows = _Rows(row_tag, key)
+    parser = ET.XMLParser(target=rows)
+    for piece in _xml_pieces(doc):
+        parser.feed(piece)
+        yield from rows.take()
+    parser.close()
+    yield from rows.take()

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from chemlists.storage import file_system
 from chemlists.tables import table_path
 
 
@@ -25,8 +26,8 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on any file system Spark reads."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop).isDirectory()
+    fs, at = file_system(spark, path)
+    return fs.getFileStatus(at(path)).isDirectory()
 
 
 def batch_folder(root: str, batch_id: int) -> str:

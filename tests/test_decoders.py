@@ -7,15 +7,15 @@ workbook, a page cut off mid-table).
 
 import io
 import json
+import tracemalloc
 import zipfile
 
 from chemlists.sources import api_replies, csv_files, envelopes, html_pages, workbooks, xml_exports
-from chemlists.sources.values import element_records, eu_key, item_key, parse_xml
+from chemlists.sources.values import eu_key, is_xml, item_key, xml_records
 
 
 def eu(doc):
-    root = parse_xml(doc)
-    return None if root is None else element_records(root, "result", eu_key)
+    return sorted(xml_records(doc, "result", eu_key), key=lambda r: r[0]) if is_xml(doc) else None
 
 
 def test_xml_text_rules():
@@ -37,9 +37,23 @@ def test_xml_depth_root_and_namespaces():
 
 
 def test_item_keys_keep_dots():
-    root = parse_xml("<r><items><item><CAS.No>71-43-2</CAS.No><Sub Name/></item></items></r>".replace(
-        "<Sub Name/>", "<Sub_Name/>"))
-    assert element_records(root, "item", item_key) == [(1, {"cas.no": "71-43-2", "sub_name": None})]
+    doc = "<r><items><item><CAS.No>71-43-2</CAS.No><Sub_Name/></item></items></r>"
+    assert list(xml_records(doc, "item", item_key)) == [(1, {"cas.no": "71-43-2", "sub_name": None})]
+
+
+def test_nested_xml_records_and_split_text():
+    doc = "<r><result><a>x<!-- c -->&amp;y<b>z</b>w</a><result><a>in</a></result></result><result/></r>"
+    assert eu(doc) == [(1, {"a": "x&y", "result": None}), (2, {"a": "in"}), (3, {})]
+    long = "<r><result><a>" + "é" * 200_000 + "</a></result></r>"
+    assert eu(long) == eu(long.encode()) == [(1, {"a": "é" * 200_000})]
+
+
+def test_xml_memory_does_not_grow_with_the_document():
+    doc = "<r>" + "<result><name>benzene</name><cas>71-43-2</cas></result>" * 60_000 + "</r>"
+    tracemalloc.start()
+    assert sum(1 for _ in xml_exports.decode_export(1, "svhc", "a.xml", doc)) == 60_001
+    assert tracemalloc.get_traced_memory()[1] < 2_000_000
+    tracemalloc.stop()
 
 
 def test_export_outcomes():
@@ -67,7 +81,12 @@ def test_json_list_object_and_values():
     # Made up for the test: a truncated JSON body.
     assert reply(b'[{"a": 1}') == []
     assert reply(b"<html><body>error</body></html>") == []
-    assert reply(b"123") == []
+    assert reply(b"123") == reply(b'[{"a": 1},]') == reply(b'[{"a": 1}] 2') == reply(b"[,]") == []
+
+
+def test_json_numbers_stay_as_written():
+    body = b' [ {"a": 1.10, "b": 1E5, "c": -0, "d": NaN, "e": {"f": [2.50, NaN, true, "1.10"]}, "g": 12345678901234567890123} , {} ] '
+    assert [r[5] for r in reply(body)] == [{"a": "1.10", "b": "1E5", "c": "-0", "d": None, "e": '{"f":[2.50,NaN,true,"1.10"]}', "g": "12345678901234567890123"}, {}]
 
 
 def test_xml_reply():
@@ -103,8 +122,6 @@ def test_only_line_feeds_end_a_csv_row():
 
 
 def test_csv_memory_does_not_grow_with_the_file():
-    import tracemalloc
-
     content = b"name,cas\n" + b"benzene,71-43-2\r\n" * 400_000
     tracemalloc.start()
     assert sum(1 for _ in csv_files.read_csv(content)[2]) == 400_000
@@ -136,7 +153,7 @@ def test_workbook_cells():
              '<row r="2"><c r="A2" t="s"><v>2</v></c><c r="C2"><v>5</v></c><c r="D2"><v>45386.0</v></c></row>'
              '<row r="4"><c r="B4"><v>1.50</v></c></row>'
              '<row r="5"><c r="C5"><v>9</v></c></row>')
-    rows = workbooks.workbook_records(xlsx(sheet, ["Name", "Date", " Benzene "]))
+    rows = list(workbooks.workbook_records(xlsx(sheet, ["Name", "Date", " Benzene "])))
     assert rows == [(1, {"Name": " Benzene ", "Cas": None, "Date": "45386"}),
                     (3, {"Name": None, "Cas": "1.5", "Date": None}),
                     (4, {"Name": None, "Cas": None, "Date": None})]

@@ -5,6 +5,7 @@ import glob
 import io
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from chemlists.plans import exports
@@ -78,7 +79,7 @@ def test_workbooks_round_trip_and_split(spark, scratch):
     assert len(books) == 3
     seen = []
     for b in books:
-        rows = workbook_records(open(b, "rb").read())
+        rows = list(workbook_records(open(b, "rb").read()))
         assert all(len(r[1]) == 3 for r in rows) and len(rows) <= 3
         seen.extend(r[1] for r in rows)
     assert sorted(int(r["record_id"]) for r in seen) == list(range(7))
@@ -91,7 +92,19 @@ def test_workbooks_with_full_sheets_only(spark, scratch):
     df = spark.createDataFrame([(i, f"name {i}") for i in range(6)], "record_id long, substance_name string")
     path = write_workbooks(df.coalesce(1), scratch, "full_sheets", ["record_id"], rows_per_sheet=3)
     books = sorted(glob.glob(os.path.join(path, "*.xlsx")))
-    assert [len(workbook_records(open(b, "rb").read())) for b in books] == [3, 3]
+    assert [len(list(workbook_records(open(b, "rb").read()))) for b in books] == [3, 3]
+
+
+def test_workbooks_go_to_a_uri(spark, scratch):
+    path = write_workbooks(spark.range(5).repartition(2), f"file://{scratch}", "view", ["id"])
+    assert path.startswith("file:///") and len(os.listdir(path.removeprefix("file://"))) == 4  # two workbooks with their check sums
+
+
+def test_a_failed_workbook_export_leaves_nothing(spark, scratch):
+    faulty = spark.range(9).repartition(3).select(F.when(F.col("id") == 7, F.raise_error(F.lit("made up"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="made up"):
+        write_workbooks(faulty, scratch, "view", ["id"])
+    assert [f for _, _, files in os.walk(scratch) for f in files] == []
 
 
 def test_export_rows_match_search_and_filter(spark, sf001, scratch):
