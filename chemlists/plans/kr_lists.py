@@ -20,6 +20,7 @@ from chemlists.sources import workbooks as wb
 from chemlists.sources import xml_exports as xe
 from chemlists.sources.arrow import decode_documents
 from chemlists.sources.csv_exports import table_lines
+from chemlists.sources.decoded import decode_once
 from chemlists.tables import read_documents, read_table, table_path
 
 # Scraped rows are positioned after their table: table_no * TABLE_STRIDE + row_no.
@@ -113,25 +114,25 @@ def run_records(responses: DataFrame, pages: DataFrame, sources: DataFrame,
     Returns ``(records, outcome, chosen)``; ``chosen`` has one row per run
     answered by the API. It is checkpointed to the shared folder: three
     joins read it, and recomputing it would parse every candidate body again.
-    With ``work_dir``, the decoded API records and page tables are written
-    under it (``api_records``, ``page_tables``) and read back, so the records
-    and the outcome share one parse of each reply and page, and a lost
-    executor costs no re-parse.
+    With ``work_dir``, decoded replies and pages are kept under it, so the records and the outcome share one parse
+    of each, a lost executor costs no re-parse, and a later run decodes new content only.
     """
+    def decoded(docs, key, own, content, decode, name):
+        return decode(docs) if work_dir is None else decode_once(docs, key, own, content, decode, os.path.join(work_dir, name))
+
+    body = F.concat(F.encode(api.reply_format(F.col("content_type")), "utf-8"), "body")
     ensure_checkpoint_dir(responses.sparkSession)
-    chosen = resp.first_usable_response(api.usable_replies(responses)).checkpoint(eager=True)
+    usable = decoded(api.candidate_replies(responses), "response_id", ["run_id", "source", "endpoint", "priority"], body, api.usable_replies, "usable_replies")
+    chosen = resp.first_usable_response(usable).checkpoint(eager=True)
     answered = small_side(chosen.select("run_id", "response_id"))
     picked = responses.join(answered, "response_id", "left_semi")
-    api_rows = api.payload_records(picked).select(
+    api_rows = decoded(picked, "response_id", ["run_id", "source"], body, api.payload_records, "api_records").select(
         "run_id", "source", F.lit("api").alias("origin"), F.col("response_id").alias("origin_id"),
         F.col("position").cast("long").alias("position"), "fields")
-    if work_dir is not None:
-        api_rows = _written(api_rows, os.path.join(work_dir, "api_records"))
 
     open_pages = pages.join(answered, "run_id", "left_anti")
-    tables = disc.data_tables(html.page_tables(open_pages), sources)
-    if work_dir is not None:
-        tables = _written(tables, os.path.join(work_dir, "page_tables"))
+    page_tables = decoded(open_pages, "page_id", ["run_id", "source"], F.col("html"), html.page_tables, "page_tables")
+    tables = disc.data_tables(page_tables, sources)
     rows = tables.select("run_id", "page_id", "source", "table_no", "headers", "th_texts",
                          F.posexplode("rows").alias("_i", "cells"))
     web_rows = rows.select(
@@ -198,13 +199,14 @@ def linked_file_records(pages: DataFrame, replies: DataFrame, sources: DataFrame
     A file is the newest reply to its URL, for the same source, that holds records. The URL may be
     of any form, such as download.do?id=1. A file is decoded once, into ``work_dir``, however many runs link to it.
     """
-    links = disc.download_links(html.html_links(pages), sources)
+    links = decode_once(pages, "page_id", ["run_id", "source"], F.concat_ws("\n", "url", "html"), html.html_links, os.path.join(work_dir, "page_links"))
+    links = disc.download_links(links, sources)
     wanted = _written(links.select("run_id", "source", "url").distinct(), os.path.join(work_dir, "file_links"))
     fetched = (replies.where((F.col("status") == 200) & (F.octet_length("body") > 0))
                       .join(small_side(wanted.select("source", "url").distinct()), ["source", "url"], "left_semi")
                       .withColumn("fetched_at", F.unix_micros("fetched_at")))
-    rows = _written(decode_documents(fetched, ["reply_id", "source", "url", "fetched_at", "body"], FILE_ROWS, decode_linked_file),
-                    os.path.join(work_dir, "linked_files"))
+    decode = lambda files: decode_documents(files, ["reply_id", "source", "url", "fetched_at", "body"], FILE_ROWS, decode_linked_file)
+    rows = decode_once(fetched, "reply_id", ["source", "url", "fetched_at"], F.col("body"), decode, os.path.join(work_dir, "linked_files"))
     newest = (rows.groupBy("source", "url").agg(F.max(F.struct("fetched_at", "reply_id")).alias("_newest"))
                   .select("source", "url", F.col("_newest.reply_id").alias("reply_id")))
     by_run = wanted.join(newest, ["source", "url"]).select("run_id", "reply_id").distinct()
