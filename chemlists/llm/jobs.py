@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from chemlists.llm import (bpe, decontamination, event_log, exact_dedup, personal_data, quality, secret_scan, sharding,
                            simhash, token_files, url_filter, whitening)
-from chemlists.llm.samples import sample_by_hash
 from chemlists.session import ensure_checkpoint_dir, shared_uri
 from chemlists.tables import read_table
 
@@ -28,8 +27,6 @@ URL_RULES = (
     url_filter.Rule("net", "/fr/", "block"),
 )
 COMPONENTS = 16
-#: Documents that the models of secrets are trained on at most.
-SECRET_SAMPLE_DOCS = 20_000
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -64,7 +61,7 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts by fixed format, a digest of those, and all spans."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = secret_scan.train(secret_scan.labelled_samples(sample_by_hash(docs, "doc_id", SECRET_SAMPLE_DOCS)))
+    model = secret_scan.train(secret_scan.labelled_samples(docs))
     found = secret_scan.find_secrets(docs, model).select("doc_id", "secrets")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     fixed = F.filter("secrets", lambda s: s["place"] < len(secret_scan.FORMATS))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,30 +31,52 @@ LEAST_RATIO = 12.0
 #: What an unseen pair counts: any can come in a random string, few in an identifier.
 UNSEEN = {True: 1.0, False: 0.1}
 _CODES = 128
+BLOCK = 16
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_sums(values: Column, levels: int = 4) -> Column:
+    """The sum of an array up to each of its entries, in time that grows with its length.
+
+    Sums are taken within blocks of :data:`BLOCK` entries; what lies before each block comes from the
+    blocks' totals in the same way. An array extended entry by entry would be copied at each step.
+    """
+    within = lambda part: F.transform(part, lambda _, i: F.aggregate(F.slice(part, 1, i + 1), F.lit(0), lambda a, b: a + b))
+    if not levels:
+        return _let(values, within)
+
+    def placed(sums: Column) -> Column:
+        totals = running_sums(F.transform(sums, lambda s: F.element_at(s, -1)), levels - 1)
+        return _let(totals, lambda upto: F.flatten(F.transform(sums, lambda s, b: _let(
+            F.coalesce(F.get(upto, b - 1), F.lit(0)), lambda before: F.transform(s, lambda x: x + before)))))
+
+    def by_block(all_values: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.greatest(F.size(all_values), F.lit(1)) - 1) / BLOCK).cast("int"))
+        return _let(F.transform(numbers, lambda b: _let(F.slice(all_values, b * BLOCK + 1, BLOCK), within)), placed)
+
+    return F.when(F.size(values) > 0, _let(values, by_block)).otherwise(F.array().cast("array<int>"))
 
 
 def spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
     """Leftmost non-overlapping matches as an array of (start, end, value), in code points.
 
     ``value`` is the given group; matches where it is shorter than ``least`` are left out.
-    The text between matches gives their places, in one pass over the matches.
+    The lengths of the matches and of the text between them give their places.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
+    value = (lambda m: F.regexp_extract(m, pattern, group)) if group else (lambda m: m)
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["match"])
-        value = F.regexp_extract(pair["match"], pattern, group) if group else pair["match"]
-        span = F.struct(begin.alias("start"), end.alias("end"), value.alias("value"))
-        return F.struct(end.alias("at"),
-                        F.when(F.length(value) >= least, F.array_append(state["found"], span))
-                         .otherwise(state["found"]).alias("found"))
+    def placed(matches: Column) -> Column:
+        steps = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(matches)), matches, lambda gap, m: F.length(gap) + F.length(m))
+        found = F.zip_with(matches, running_sums(steps), lambda m, end: F.struct(
+            (end - F.length(m)).alias("start"), end.alias("end"), value(m).alias("value")))
+        return F.filter(found, lambda s: F.length(s["value"]) >= least) if least else found
 
-    pairs = F.arrays_zip(F.slice(between, 1, F.size(matches)).alias("gap"), matches.alias("match"))
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, start, step, lambda s: s["found"])) \
-            .otherwise(start["found"])
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: F.when(F.size(m) > 0, placed(m)).otherwise(none))
 
 
 def train(samples: DataFrame) -> list[float]:
@@ -97,9 +120,8 @@ def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
     body = text_or_empty(text)
     known = F.flatten(F.array(*(F.transform(spans(body, *f), lambda s: s["value"]) for f in FORMATS.values())))
     plain = F.regexp_extract_all(body, F.lit(r"(?<![A-Za-z0-9+/_-])[A-Za-z]{12,}+(?![A-Za-z0-9+/_-])"), F.lit(0))
-    rows = docs.select(known.alias("known"), plain.alias("plain"))
-    return (rows.select(F.explode("known").alias("value"), F.lit(True).alias("random"))
-                .union(rows.select(F.explode("plain"), F.lit(False))))
+    labelled = lambda values, random: F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(random).alias("random")))
+    return docs.select(F.explode(F.concat(labelled(known, True), labelled(plain, False))).alias("s")).select("s.*")
 
 
 def find_secrets(docs: DataFrame, model: list[float], text: str = "text") -> DataFrame:
