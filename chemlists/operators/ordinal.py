@@ -14,8 +14,9 @@ from chemlists.session import ensure_checkpoint_dir
 _ROW_BITS = 33
 
 
-def with_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ord") -> DataFrame:
-    """Sort ``df`` by ``order`` and number the rows 1, 2, ... in that order.
+def with_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ord",
+                 kind: str = "int") -> DataFrame:
+    """Sort ``df`` by ``order`` and number the rows 1, 2, ... in that order, as type ``kind``.
 
     The rows are range-sorted and checkpointed, which fixes their partitions.
     Each row's place within its partition comes from
@@ -33,5 +34,5 @@ def with_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ord") -> D
         .alias("_offset"))
     numbered = tagged.join(F.broadcast(offsets), "_part", "inner")
     within = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    ord_col = (F.coalesce(F.col("_offset"), F.lit(0)) + within + 1).cast("int").alias(name)
+    ord_col = (F.coalesce(F.col("_offset"), F.lit(0)) + within + 1).cast(kind).alias(name)
     return numbered.select(ord_col, *df.columns).orderBy(name)

@@ -7,12 +7,15 @@ counts and pages over what is kept.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chemlists.operators import records as rec
+from chemlists.operators import stored_records as stored
 from chemlists.operators import summary as summ
+from chemlists.session import shared_uri
 from chemlists.tables import read_table
 
 # Defaults of the explorer's main view: substances mentioning a term in the
@@ -103,6 +106,24 @@ def sorted_view(spark: SparkSession, tables_dir: str, term: str = "", values: Se
                              "date_of_inclusion"))
 
 
+def searchable_records(spark: SparkSession, tables_dir: str, by: str = "substance_name") -> str:
+    """The folder of a new copy of the records, sorted and indexed for :mod:`chemlists.operators.stored_records`."""
+    path = f"{shared_uri(spark)}/searchable/{uuid.uuid4().hex}"
+    stored.store_records(_records(spark, tables_dir), path, by)
+    return path
+
+
+def indexed_search(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM, path: str | None = None) -> DataFrame:
+    """What ``search_any_column`` finds, from only those blocks of a searchable copy that can hold it."""
+    return stored.search_stored(spark, path or searchable_records(spark, tables_dir), term).select(*VIEW_COLUMNS)
+
+
+def record_page(spark: SparkSession, tables_dir: str, after: int = 0, limit: int = 100, path: str | None = None) -> DataFrame:
+    """The records that follow position ``after`` in order of substance name; a late page costs what the first does."""
+    page = stored.stored_page(spark, path or searchable_records(spark, tables_dir), after, limit)
+    return page.select("position", *VIEW_COLUMNS)
+
+
 def substance_list_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summ.substance_list_membership(_records(spark, tables_dir))
 
