@@ -11,10 +11,11 @@ that end of head are compared directly.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +25,11 @@ WINDOW = 10
 BLOCK = 8
 #: Bytes of item texts searched for in one pass over the documents; more take more passes.
 PASS_BYTES = 2_000_000
+#: Results of several passes are joined by broadcast up to this many word positions and ids.
+BROADCAST_VALUES = 2_000_000
+
+_FIELDS = [T.StructField("n_words", T.LongType()), T.StructField("hit_runs", T.ArrayType(T.IntegerType())),
+           T.StructField("item_ids", T.ArrayType(T.StringType()))]
 
 # A word has digits, ASCII letters in lower case, and all characters beyond ASCII.
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 else 32
@@ -113,7 +119,8 @@ def _passes(items: DataFrame, key: str, text: str) -> Iterator[list[tuple[str |
         if size > PASS_BYTES:
             yield block
             block, size = [], 0
-    yield block
+    if block:
+        yield block
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text",
@@ -125,36 +132,49 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     fewer words than a window is one window; one without words has none. A null document has no words.
     An item with a null id counts for hit_runs only. Columns of these names are replaced.
 
-    The benchmark is read in blocks of :data:`PASS_BYTES` and each is sent to the tasks in turn, so
-    what a task holds does not grow with it. The documents are neither shuffled nor gathered.
+    The benchmark is read in blocks of :data:`PASS_BYTES`. If it has more than one, each is searched for in a pass of its own
+    over the texts, and what it finds is stored before the next begins: a task holds the tables of one block only.
     """
-    spark = docs.sparkSession
-    out = docs.drop("n_words", "hit_runs", "item_ids")
-    fields = [T.StructField("n_words", T.LongType()), T.StructField("hit_runs", T.ArrayType(T.IntegerType())),
-              T.StructField("item_ids", T.ArrayType(T.StringType()))]
-    first = True
-    for block in _passes(benchmark, item_key, item_text):
-        shared = spark.sparkContext.broadcast(block)
-
-        def search(texts: pa.Array, shared=shared) -> list[pa.Array]:
-            block = shared.value
-            tables = _tables(block)
-            rows = [hits(t.as_py(), tables) for t in texts]
-            return [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.int32())),
-                    pa.array([sorted({block[i][0] for i in r[2]} - {None}) for r in rows], pa.list_(pa.string()))]
-
-        if first:
-            out, first = add_by_batch(out, text, fields, search), False
-        else:
-            before = {c: free_name(out, f"_{c}") for c in ("hit_runs", "item_ids")}
-            for c, kept in before.items():
-                out = out.withColumnRenamed(c, kept)
-            out = add_by_batch(out, text, fields, search)
-            out = (out.withColumn("item_ids", F.array_sort(F.array_union("item_ids", before["item_ids"])))
-                      .withColumn("hit_runs", F.concat("hit_runs", before["hit_runs"]))
-                      .drop(*before.values()))
-            out = add_by_batch(out.withColumnRenamed("hit_runs", "_runs"), "_runs", fields[1:2], _joined_runs).drop("_runs")
-    return out
+    blocks = _passes(benchmark, item_key, item_text)
+    first, second = next(blocks, []), next(blocks, None)
+    if second is None:
+        return add_by_batch(docs, text, _FIELDS, _search(docs.sparkSession, first))
+
+    found = None
+    for block in chain([first, second], blocks):
+        hit = _hit_texts(docs, text, _search(docs.sparkSession, block)).checkpoint()
+        found = hit if found is None else found.union(hit)
+    found = found.groupBy("_digest").agg(F.flatten(F.collect_list("hit_runs")).alias("_runs"),
+                                         F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("_items"))
+    found = add_by_batch(found, "_runs", _FIELDS[1:2], _joined_runs).select(
+        F.col("_digest").alias("_hit"), F.struct("hit_runs", "_items").alias("_found")).checkpoint()
+    held = found.agg(F.sum(F.size("_found.hit_runs") + F.size("_found._items") + 10)).first()[0] or 0
+    counted = add_by_batch(docs, text, _FIELDS, _search(docs.sparkSession, []))  # words only
+    digest, hit, both = (free_name(counted, name) for name in ("_digest", "_hit", "_found"))
+    found = found.toDF(hit, both)
+    counted = counted.withColumn(digest, F.sha2(text_or_empty(text), 256))
+    marked = counted.join(F.broadcast(found) if held <= BROADCAST_VALUES else found, F.col(digest) == F.col(hit), "left")
+    return (marked.withColumn("hit_runs", F.coalesce(F.col(f"{both}.hit_runs"), "hit_runs"))
+                  .withColumn("item_ids", F.coalesce(F.col(f"{both}._items"), "item_ids")).drop(digest, hit, both))
+
+
+def _search(spark: SparkSession, block: list[tuple[str | None, str]]) -> Callable[[pa.Array], list[pa.Array]]:
+    shared = spark.sparkContext.broadcast(block)
+
+    def search(texts: pa.Array) -> list[pa.Array]:
+        block = shared.value
+        tables = _tables(block)
+        rows = [hits(t.as_py(), tables) for t in texts]
+        return [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.int32())),
+                pa.array([sorted({block[i][0] for i in r[2]} - {None}) for r in rows], pa.list_(pa.string()))]
+    return search
+
+
+def _hit_texts(docs: DataFrame, text: str, search: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """What a search finds in each distinct text that has any hit, by the text's digest."""
+    texts = docs.select(F.sha2(text_or_empty(text), 256).alias("_digest"), F.col(f"`{text}`").alias("_text"))
+    return (add_by_batch(texts, "_text", _FIELDS, search).where(F.size("hit_runs") > 0)
+            .select("_digest", "hit_runs", "item_ids").dropDuplicates(["_digest"]))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

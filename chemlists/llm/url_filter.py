@@ -16,8 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
-#: Rounds between two looks at how much is still on its way.
-ROUNDS = 8
 #: Half of what a host has that gets nothing over links and all of whose pages rules block.
 THRESHOLD = (1 - DAMPING) / 2
 #: Most that later rounds could add to all hosts together when the flow ends.
@@ -74,17 +72,25 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
                  .groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
+def passed_on(amounts: DataFrame, edges: DataFrame) -> DataFrame:
+    """What each host gets over each link from one that has an amount; both sides must be stored tables."""
+    return (amounts.join(edges, ["host", "kind"])
+                   .select(F.col("to").alias("host"), "kind", (F.col("amount") * F.col("share") * DAMPING).alias("amount")))
+
+
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """(host, trust, distrust) once the flow from seeds of the same columns has settled.
 
     Both flows run in one loop, over links and reversed links. A round is one join and
-    one sum per host; every :data:`ROUNDS` rounds the amounts are stored and lineage is cut. What a round
+    one sum per host. Its amounts are stored before the next join, so Spark may split a host with very many links there, and a
+    lost executor costs one round. What a round
     adds over all hosts is at most DAMPING times what the one before added, which bounds all that is to come. The
     largest change of a single host would not: many small amounts may meet at one host later.
     """
+    links = links.checkpoint()
     shares = []
     for kind, a, b in (("trust", "source", "target"), ("distrust", "target", "source")):
-        total = links.groupBy(F.col(a).alias("host")).agg(F.sum("weight").alias("total"))
+        total = links.groupBy(F.col(a).alias("host")).agg(F.sum("weight").alias("total")).checkpoint()
         shares.append(links.select(F.col(a).alias("host"), F.col(b).alias("to"), "weight").join(total, "host")
                            .select("host", "to", F.lit(kind).alias("kind"), (F.col("weight") / F.col("total")).alias("share")))
     edges = shares[0].union(shares[1]).checkpoint()
@@ -94,13 +100,9 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     total = lambda amounts: amounts.agg(F.sum("amount")).first()[0] or 0.0
     now, reached, to_come = seeds, total(seeds), float("inf")
     while to_come > TOLERANCE:
-        for _ in range(ROUNDS):
-            moved = (now.join(edges, ["host", "kind"])
-                        .select(F.col("to").alias("host"), "kind", (F.col("amount") * F.col("share") * DAMPING).alias("amount")))
-            now = moved.union(seeds).groupBy("host", "kind").agg(F.sum("amount").alias("amount"))
-        now = now.checkpoint()
+        now = passed_on(now, edges).union(seeds).groupBy("host", "kind").agg(F.sum("amount").alias("amount")).checkpoint()
         before, reached = reached, total(now)
-        to_come = (reached - before) * DAMPING ** ROUNDS / (1 - DAMPING ** ROUNDS)
+        to_come = (reached - before) * DAMPING / (1 - DAMPING)
     part = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("amount"))), F.lit(0.0)).alias(kind)
     return now.groupBy("host").agg(part("trust"), part("distrust"))
 
