@@ -1,5 +1,8 @@
 """PDF files to the rows of their ruled tables.
 
+Each file gives the texts and drawn lines of its pages, with their places. Spark groups lines into tables, sorts
+texts into their cells, and carries headers on to tables that continue on later pages.
+
 Reads files with a plain object table, plain or Flate streams and fonts with a
 Unicode map, as list publishers' office programs write them. Scanned, encrypted or damaged
 files, and those with packed objects, are reported with an error instead of failing the job.
@@ -9,26 +12,29 @@ from __future__ import annotations
 
 import re
 import zlib
-from bisect import bisect
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chemlists.session import ensure_checkpoint_dir
 from chemlists.sources.arrow import decode_documents
 
-GRID_SCHEMA = ("file_id long, path string, method string, page int, table_no int, row_no int, "
-               "cells array<string>, error string")
+_MARK_SCHEMA = ("doc string, file_id long, path string, page int, number int, left double, low double, right double, high double, "
+                "text string, error string")
 
-Extractor = Callable[[bytes], Iterable[tuple[int, int, list]]]
+#: A file's bytes to its marks: page, left, low, right, high, and the text, which is null for a drawn line.
+Reader = Callable[[bytes], Iterable[tuple[int, float, float, float, float, str | None]]]
 
 #: Lines closer than this many points are one line.
 SNAP = 3
-_DIGIT = re.compile("[0-9]")
 _REFERENCE = re.compile(rb"([0-9]+)\s+[0-9]+\s+R")
 _PLACES = re.compile(rb"([0-9]+) [0-9]+\s+((?:[0-9]{10} [0-9]{5} [nf]\s*)+)")
-_TOKEN = re.compile(rb"<(?P<hex>[0-9A-Fa-f\s]*)>|\((?P<text>(?:\\.|[^\\()])*)\)|/(?P<name>[^\s/<>\[\]()]+)"
+_STRING = rb"(?:\\.|[^\\()])*+"
+for _ in range(8):  # texts may hold brackets in pairs, as chemical names do
+    _STRING = rb"(?:\\.|[^\\()]|\(" + _STRING + rb"\))*+"
+_TOKEN = re.compile(rb"<(?P<hex>[0-9A-Fa-f\s]*)>|\((?P<text>" + _STRING + rb")\)|/(?P<name>[^\s/<>\[\]()]+)"
                     rb"|(?P<number>[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))|(?P<operator>[A-Za-z'\"]+[01*]?)", re.S)
 
 
@@ -159,58 +165,9 @@ def _marks(content: bytes, fonts: dict[bytes, dict[bytes, str]]) -> tuple[list,
     return texts, [(min(a, c), min(b, d), max(a, c), max(b, d)) for a, b, c, d in lines]
 
 
-def _joined_lines(lines: list[tuple]) -> list[tuple[tuple, list[tuple]]]:
-    """Lines in groups whose frames touch, each with its frame, from the top of the page down."""
-    groups, before = [(line, [line]) for line in set(lines)], None
-    while len(groups) != before:
-        before, merged = len(groups), []
-        for frame, own in groups:
-            apart = []
-            for other, held in merged:
-                if (frame[0] <= other[2] + SNAP and other[0] <= frame[2] + SNAP
-                        and frame[1] <= other[3] + SNAP and other[1] <= frame[3] + SNAP):
-                    frame = (*map(min, frame[:2], other[:2]), *map(max, frame[2:], other[2:]))
-                    held += own
-                    own = held
-                else:
-                    apart.append((other, held))
-            merged = [*apart, (frame, own)]
-        groups = merged
-    return sorted(groups, key=lambda g: (-g[0][3], g[0][0]))
-
-
-def _apart(values: Iterable[float]) -> list[float]:
-    out: list[float] = []
-    for value in sorted(values):
-        if not out or value > out[-1] + SNAP:
-            out.append(value)
-    return out
-
-
-def page_tables(texts: list[tuple], lines: list[tuple]) -> Iterator[tuple[list[float], list[list[str]]]]:
-    """Column edges and rows of each ruled table, from marks; lines of text in a cell are kept apart by a line feed."""
-    for _, own in _joined_lines(lines):
-        across = _apart(a for a, b, c, d in own if c - a <= SNAP < d - b)
-        down = _apart(b for a, b, c, d in own if d - b <= SNAP < c - a)
-        if len(across) < 2 or len(down) < 2:
-            continue
-        cells: dict = defaultdict(lambda: defaultdict(list))
-        for x, y, text in sorted(texts, key=lambda t: (-t[1], t[0])):
-            if across[0] <= x < across[-1] and down[0] <= y < down[-1]:
-                cells[len(down) - 1 - bisect(down, y), bisect(across, x) - 1][y] += text.split()
-        yield across, [["\n".join(filter(None, map(" ".join, cells[row, column].values()))) if (row, column) in cells else ""
-                        for column in range(len(across) - 1)] for row in range(len(down) - 1)]
-
-
-def ruled_tables(content: bytes) -> Iterator[tuple[int, int, list[list[str]]]]:
-    """Page, number on the page and rows, header first, of every ruled table that holds text.
-
-    A table that has the columns of the last one before, on this page or an earlier one, but none of its header's
-    names, is its continuation, and gets that header. Framed notes between them don't count, and a first row
-    with digits is no header to pass on.
-    """
+def page_marks(content: bytes) -> Iterator[tuple[int, float, float, float, float, str | None]]:
+    """The marks of a file, page by page; white space in texts becomes single spaces."""
     objects, letters = _Objects(content), {}
-    edges, header = None, []
     for page, (entry, resources) in enumerate(objects.pages(), 1):
         listed = re.search(rb"/Font\s*<<(.*?)>>", resources, re.S)
         fonts = {}
@@ -218,41 +175,118 @@ def ruled_tables(content: bytes) -> Iterator[tuple[int, int, list[list[str]]]]:
             if font not in letters:
                 letters[font] = objects.letters(int(font))
             fonts[name] = letters[font]
-        marks = _marks(b"\n".join(map(objects.stream, objects.linked(entry, b"Contents"))), fonts)
-        found = [t for t in page_tables(*marks) if any(map(any, t[1]))]
-        for number, (across, rows) in enumerate(found, 1):
-            if len(across) > 2:  # others are framed notes
-                if across == edges and not set(filter(None, header)) & set(rows[0]):
-                    rows = [header, *rows]
-                elif _DIGIT.search("".join(rows[0])):  # a table that begins without any header
-                    edges = None
-                else:
-                    edges, header = across, rows[0]
-            yield page, number, rows
-
-
-def _decoder(method: str, extractor: Extractor):
+        texts, lines = _marks(b"\n".join(map(objects.stream, objects.linked(entry, b"Contents"))), fonts)
+        yield from ((page, *line, None) for line in dict.fromkeys(lines))
+        yield from ((page, x, y, x, y, " ".join(text.split())) for x, y, text in texts if text.strip())
+
+
+def _decoder(reader: Reader):
     def decode(file_id, path, content):
-        found = False
+        doc, error = uuid4().hex, None
         try:
-            for page, table_no, rows in extractor(content):
-                for row_no, cells in enumerate(rows):
-                    found = True
-                    yield (file_id, path, method, page, table_no, row_no,
-                           [None if c is None else str(c) for c in cells], None)
-            error = None if found else "no tables found"
+            for number, (page, *place, text) in enumerate(reader(content)):
+                yield doc, file_id, path, page, number, *place, text, None
         except Exception as exc:  # a broken file must not fail the job
             error = f"extraction failed: {type(exc).__name__}"
-        if error:
-            yield file_id, path, method, None, None, None, None, error
+        yield doc, file_id, path, *[None] * 7, error
     return decode
 
 
-def pdf_tables(files: DataFrame, extractor: Extractor = ruled_tables, method: str = "ruled_lines") -> DataFrame:
+def _in_bands(lines: DataFrame, within: list[str], start: Column, end: Column, name: str) -> DataFrame:
+    """``lines`` with the number of their band: bands lie more than :data:`SNAP` apart."""
+    before = Window.partitionBy(*within).orderBy("_start", "number")
+    reached = F.max("_end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    return (lines.withColumn("_start", start).withColumn("_end", end)
+                 .withColumn("_new", F.coalesce(F.col("_start") > reached + SNAP, F.lit(False)).cast("int"))
+                 .withColumn(name, F.sum("_new").over(before)).drop("_start", "_end", "_new"))
+
+
+def _edges(places: Column) -> Column:
+    """The places in order, without those within :data:`SNAP` of the one kept before."""
+    return F.aggregate(F.array_sort(F.collect_set(places)), F.array().cast("array<double>"), lambda kept, place: F.when(
+        (F.size(kept) == 0) | (place > F.element_at(kept, -1) + SNAP), F.concat(kept, F.array(place))).otherwise(kept))
+
+
+def ruled_frames(lines: DataFrame) -> DataFrame:
+    """doc, page, table, across and down (edges of columns and rows) of each table that lines form.
+
+    Lines belong together unless a gap across the page, or across what other gaps leave of it, parts them.
+    """
+    page = ["doc", "page"]
+    parted = _in_bands(lines, page, -F.col("high"), -F.col("low"), "_a")
+    parted = _in_bands(parted, [*page, "_a"], F.col("left"), F.col("right"), "_b")
+    parted = _in_bands(parted, [*page, "_a", "_b"], -F.col("high"), -F.col("low"), "_c")
+    wide, tall = F.col("right") - F.col("left") > SNAP, F.col("high") - F.col("low") > SNAP
+    return (parted.groupBy(*page, "_a", "_b", "_c")
+                  .agg(_edges(F.when(tall & ~wide, F.col("left"))).alias("across"), _edges(F.when(wide & ~tall, F.col("low"))).alias("down"),
+                       F.struct(-F.max("high"), F.min("left"), "_a", "_b", "_c").alias("table"))
+                  .where((F.size("across") > 1) & (F.size("down") > 1)).drop("_a", "_b", "_c"))
+
+
+def table_rows(frames: DataFrame, texts: DataFrame) -> DataFrame:
+    """doc, page, table_no, across, row_no and cells of each row of the tables that hold text.
+
+    Lines of text in a cell are kept apart by a line feed. Tables are numbered on their page from the top down.
+    """
+    table = ["doc", "page", "table"]
+    edge = lambda edges, place: F.size(F.filter(edges, lambda e: e <= place))
+    inside = (texts.select("doc", "page", "number", "text", F.col("left").alias("x"), F.col("low").alias("y")).join(frames, ["doc", "page"])
+                   .withColumn("_right", edge("across", F.col("x"))).withColumn("_above", edge("down", F.col("y")))
+                   .where((F.col("_right") > 0) & (F.col("_right") < F.size("across")) & (F.col("_above") > 0) & (F.col("_above") < F.size("down"))))
+    cell = [*table, (F.size("down") - 1 - F.col("_above")).alias("row_no"), (F.col("_right") - 1).alias("column")]
+    in_order = lambda *parts: F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(*parts, "text"))), lambda t: t["text"]), " ")
+    lines = inside.groupBy(*cell, "y").agg(in_order("x", "number").alias("text"))
+    cells = lines.groupBy(*table, "row_no", "column").agg(F.array_join(F.transform(F.array_sort(F.collect_list(
+        F.struct(-F.col("y"), "text"))), lambda t: t["text"]), "\n").alias("text"))
+    filled = cells.groupBy(*table, "row_no").agg(F.map_from_entries(F.collect_list(F.struct("column", "text"))).alias("_cells"))
+    held = frames.join(filled.select(*table).distinct(), table, "left_semi")
+    numbered = held.withColumn("table_no", F.row_number().over(Window.partitionBy("doc", "page").orderBy("table")))
+    every = numbered.withColumn("row_no", F.explode(F.sequence(F.lit(0), F.size("down") - 2)))
+    return (every.join(filled, [*table, "row_no"], "left")
+                 .select("doc", "page", "table_no", "across", "row_no", F.transform(F.sequence(F.lit(0), F.size("across") - 2), lambda c: F.coalesce(
+                     F.col("_cells")[c], F.lit(""))).alias("cells")))
+
+
+def carried_headers(rows: DataFrame) -> DataFrame:
+    """doc, page, table_no and header of each table that continues an earlier one.
+
+    That is a table with the columns of the last one before, on this page or an earlier one, but none of its header's
+    names. Framed notes between them don't count, and a first row with digits is no header to pass on.
+    """
+    first = rows.where((F.col("row_no") == 0) & (F.size("across") > 2))
+    tables = first.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("page", "table_no", "across", "cells"))).alias("_tables"))
+    start = F.expr("named_struct('across', cast(null as array<double>), 'header', cast(null as array<string>), 'found', "
+                   "cast(array() as array<struct<page:int,table_no:int,header:array<string>>>))")
+
+    def follow(state: Column, table: Column) -> Column:
+        named = F.filter(state["header"], lambda name: name != "")
+        goes_on = F.coalesce((state["across"] == table["across"]) & ~F.arrays_overlap(named, table["cells"]), F.lit(False))
+        data = F.array_join(table["cells"], " ").rlike("[0-9]")
+        pick = lambda new, old, none: F.when(goes_on, old).when(data, none).otherwise(new)
+        found = F.struct(table["page"].alias("page"), table["table_no"].alias("table_no"), state["header"].alias("header"))
+        return F.struct(pick(table["across"], state["across"], F.lit(None)).alias("across"),
+                        pick(table["cells"], state["header"], F.lit(None)).alias("header"),
+                        F.when(goes_on, F.concat(state["found"], F.array(found))).otherwise(state["found"]).alias("found"))
+
+    return tables.select("doc", F.inline(F.aggregate("_tables", start, follow)["found"]))
+
+
+def pdf_tables(files: DataFrame, reader: Reader = page_marks, method: str = "ruled_lines") -> DataFrame:
     """Grid rows (row 0 is each table's header) of PDF files given as file_id, path and content.
 
     A file without tables, or damaged from some page on, has one row with ``error`` set and null grid
-    columns, so the outcome of every file is visible. Another ``extractor`` may take a file's bytes
-    and give (page, table_no, rows) for each table.
+    columns, so the outcome of every file is visible. Another ``reader`` may give the marks of other kinds of files.
     """
-    return decode_documents(files, ["file_id", "path", "content"], GRID_SCHEMA, _decoder(method, extractor))
+    ensure_checkpoint_dir(files.sparkSession)
+    marks = decode_documents(files, ["file_id", "path", "content"], _MARK_SCHEMA, _decoder(reader)).checkpoint()
+    drawn = marks.where("page is not null")
+    rows = table_rows(ruled_frames(drawn.where("text is null")), drawn.where("text is not null")).checkpoint()
+    headers = carried_headers(rows).checkpoint()
+    table = ["doc", "page", "table_no"]
+    moved = rows.join(headers, table, "left").withColumn("row_no", F.col("row_no") + F.col("header").isNotNull().cast("int"))
+    grid = moved.select(*table, "row_no", "cells").union(headers.select(*table, F.lit(0), "header"))
+    ends = marks.where("page is null").select("doc", "file_id", "path", "error")
+    failed = (ends.join(rows.select("doc", F.lit(True).alias("_found")).distinct(), "doc", "left")
+                  .withColumn("error", F.coalesce("error", F.when(F.col("_found").isNull(), "no tables found"))).where("error is not null"))
+    both = grid.join(ends.drop("error"), "doc").unionByName(failed.drop("_found"), allowMissingColumns=True)
+    return both.select("file_id", "path", F.lit(method).alias("method"), "page", "table_no", "row_no", "cells", "error")
