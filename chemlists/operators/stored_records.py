@@ -34,10 +34,10 @@ def _folded(text: Column) -> Column:
 
 
 def _pieces(text: Column) -> Column:
-    chars = F.split(_folded(text), "")
-    starts = F.sequence(F.lit(0), F.size(chars) - _PIECE)
-    each = F.transform(starts, lambda i: F.concat(*(F.get(chars, i + n) for n in range(_PIECE))))
-    return F.when(F.size(chars) >= _PIECE, F.array_distinct(each)).otherwise(F.array().cast("array<string>"))
+    # The characters are bound to a name: an expression used within transform() is evaluated anew for each element.
+    each = F.transform(F.array(F.split(_folded(text), "")), lambda chars: F.when(F.size(chars) >= _PIECE, F.transform(
+        F.sequence(F.lit(0), F.size(chars) - _PIECE), lambda i: F.array_join(F.slice(chars, i + 1, _PIECE), ""))))
+    return F.coalesce(F.array_distinct(each[0]), F.array().cast("array<string>"))
 
 
 def needed_texts(term: str, literal: bool = False) -> list[str]:
@@ -56,8 +56,10 @@ def store_records(df: DataFrame, path: str, by: str = "substance_name", ascendin
     (rows.withColumn("_block", F.expr(f"int((_position - 1) div {block_rows})"))
          .write.partitionBy("_block").parquet(f"{path}/rows"))
     stored = df.sparkSession.read.parquet(f"{path}/rows")
-    text = F.concat_ws("\n", *(F.col(f"`{c}`").cast("string") for c in searched if c in df.columns))
-    (stored.select("_block", F.explode(_pieces(text)).alias("piece")).distinct()
+    texts = F.array(*(F.col(f"`{c}`").cast("string") for c in searched if c in df.columns)).cast("array<string>")
+    # A match lies within one column, and many records share a list, a reason or a grade: each text of a block is cut up once.
+    (stored.select("_block", F.explode(texts).alias("text")).distinct()
+           .select("_block", F.explode(_pieces(F.col("text"))).alias("piece")).distinct()
            .repartitionByRange("piece", "_block").sortWithinPartitions("piece", "_block")
            .withColumnRenamed("_block", "block").write.parquet(f"{path}/pieces"))
 

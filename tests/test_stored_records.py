@@ -1,6 +1,7 @@
 """Searches and pages of a stored copy return what the whole table returns, from the blocks they need."""
 
 import glob
+import time
 
 import pytest
 
@@ -58,6 +59,14 @@ def test_blocks_that_cannot_match_are_not_read(spark, table, tmp_path):
     assert 600 in [r.record_id for r in stored.stored_page(spark, path, holding - 1, 1, 50).collect()]
 
 
+def test_long_texts_are_indexed_in_time_that_grows_with_their_length(spark, tmp_path):
+    df = spark.createDataFrame([(1, "lead oxide " * 10_000 + "rareword"), (2, "zinc")], "record_id long, substance_name string")
+    start = time.monotonic()
+    stored.store_records(df, str(tmp_path / "copy"))
+    assert [r.record_id for r in stored.search_stored(spark, str(tmp_path / "copy"), "rareword").collect()] == [1]
+    assert time.monotonic() - start < 60  # minutes if each piece cuts up the whole text
+
+
 def test_jobs_over_the_stored_tables(spark, sf001, odd_dir):
     for tables in (sf001, odd_dir):
         path = exploration.searchable_records(spark, tables)
