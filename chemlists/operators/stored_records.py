@@ -84,11 +84,13 @@ def search_stored(spark: SparkSession, path: str, term: str | None, searched: Se
     return found.drop("_block", "_position")
 
 
-def stored_page(spark: SparkSession, path: str, after: int = 0, limit: int = 100, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The ``limit`` rows that follow position ``after``, in order, with their ``position``.
+def stored_page(spark: SparkSession, path: str, after: int = 0, limit: int = 100, block_rows: int = BLOCK_ROWS,
+                name: str = "position") -> DataFrame:
+    """The ``limit`` rows that follow position ``after``, in order, with their position as column ``name``.
 
-    The last position of a page leads to the next. ``block_rows`` is what the rows were stored with.
+    The last position of a page leads to the next. ``block_rows`` is what the rows were stored with. A column of the
+    table that is itself called ``name`` is left out: give another name to keep it.
     """
     blocks = F.col("_block").between(after // block_rows, (after + limit - 1) // block_rows)
     rows = spark.read.parquet(f"{path}/rows").where(blocks & F.col("_position").between(after + 1, after + limit))
-    return rows.drop("_block").withColumnRenamed("_position", "position").orderBy("position")
+    return rows.drop("_block", name).withColumnRenamed("_position", name).orderBy(name)

@@ -75,3 +75,11 @@ def test_jobs_over_the_stored_tables(spark, sf001, odd_dir):
             found = exploration.indexed_search(spark, tables, term, path)
             assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
         assert exploration.record_page(spark, tables, 20, 10, path).count() == 10
+
+
+def test_pages_of_a_table_with_a_position_of_its_own(spark, tmp_path):
+    df = spark.createDataFrame([(i, f"name {i:02}", 99 - i) for i in range(20)], "record_id long, substance_name string, position int")
+    stored.store_records(df, str(tmp_path / "copy"))
+    assert [(r.position, r.record_id) for r in stored.stored_page(spark, str(tmp_path / "copy"), 5, 3).collect()] == [(6, 5), (7, 6), (8, 7)]
+    both = stored.stored_page(spark, str(tmp_path / "copy"), 5, 3, name="place")
+    assert [(r.place, r.position) for r in both.collect()] == [(6, 94), (7, 93), (8, 92)]
