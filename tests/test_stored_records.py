@@ -83,3 +83,9 @@ def test_pages_of_a_table_with_a_position_of_its_own(spark, tmp_path):
     assert [(r.position, r.record_id) for r in stored.stored_page(spark, str(tmp_path / "copy"), 5, 3).collect()] == [(6, 5), (7, 6), (8, 7)]
     both = stored.stored_page(spark, str(tmp_path / "copy"), 5, 3, name="place")
     assert [(r.place, r.position) for r in both.collect()] == [(6, 94), (7, 93), (8, 92)]
+
+
+def test_record_pages_follow_the_sorted_view(spark, sf001):
+    expected = exploration.sorted_view(spark, sf001, offset=19_000, limit=50).collect()
+    page = exploration.record_page(spark, sf001, 19_000, 50).collect()
+    assert [(r.position, str(r.record_id)) for r in page] == [(19_001 + n, r.record_id) for n, r in enumerate(expected)]
