@@ -1,16 +1,18 @@
-"""Small gradient-boosted trees over binned features, for fits on bounded samples."""
+"""Small gradient-boosted trees over binned features."""
 
 from __future__ import annotations
 
 import numpy as np
 
 BINS = 32
+#: Quantiles of a column that part its bins.
+CUTS = np.linspace(0, 1, BINS + 1)[1:-1]
 _SMOOTH = 1.0
 
 
 def bin_edges(values: np.ndarray) -> list[np.ndarray]:
     """For each column the inner quantiles that cut it into up to :data:`BINS` bins."""
-    return [np.unique(np.quantile(column, np.linspace(0, 1, BINS + 1)[1:-1])) for column in values.T]
+    return [np.unique(np.quantile(column, CUTS)) for column in values.T]
 
 
 def to_bins(values: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
@@ -49,11 +51,12 @@ class Tree:
         return np.where(bins[:, self.column] <= self.at, self.low.predict(bins), self.high.predict(bins))
 
 
-def boosted_trees(bins: np.ndarray, labels: np.ndarray, rounds: int = 60, depth: int = 3, rate: float = 0.3) -> list[Tree]:
-    """Trees whose predictions, times ``rate`` and added up, are the log-odds of label 1."""
+def boosted_trees(bins: np.ndarray, labels: np.ndarray, rounds: int = 60, depth: int = 3, rate: float = 0.3,
+                  counts: np.ndarray | float = 1.0) -> list[Tree]:
+    """Trees whose predictions, times ``rate`` and added up, are the log-odds of label 1. A row stands for ``counts`` equal ones."""
     trees, score = [], np.zeros(len(labels))
     for _ in range(rounds):
         p = sigmoid(score)
-        trees.append(Tree(bins, p - labels, p * (1 - p), list(range(bins.shape[1])), depth))
+        trees.append(Tree(bins, counts * (p - labels), counts * p * (1 - p), list(range(bins.shape[1])), depth))
         score += rate * trees[-1].predict(bins)
     return trees

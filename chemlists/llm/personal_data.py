@@ -9,8 +9,9 @@ overlaps nothing better is added to the spans in fixed formats.
 from __future__ import annotations
 
 import re
+import zlib
 from bisect import bisect_left, insort
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
@@ -19,18 +20,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chemlists.llm.boosting import Tree, bin_edges, boosted_trees, sigmoid, to_bins
+from chemlists.llm.boosting import CUTS, Tree, bin_edges, boosted_trees, sigmoid, to_bins
 from chemlists.llm.rows import add_by_batch
-from chemlists.llm.samples import sample_by_hash
+from chemlists.session import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents and candidates that a model is fitted on at most.
-SAMPLE_DOCS = 20_000
-SAMPLE_CANDIDATES = 40_000
+#: Different descriptions that a model is fitted on at most; if there are more, their numbers are told apart less finely.
+MOST_DESCRIPTIONS = 300_000
 #: Candidates that are described and scored at once.
 SLICE_CANDIDATES = 20_000
 #: Share of the accepted spans on held-out candidates that must be right.
@@ -149,12 +149,13 @@ def describe(text: str, span: Span) -> list[float]:
             bool(_HINT.search(text, max(0, start - 24), start))]
 
 
-def labelled_candidates(text: str) -> list[list[float]]:
+def labelled_candidates(text: str) -> Iterator[list[float]]:
     """1 or 0 and the description of each candidate, and of the right ones in other writings."""
     right = set(fixed_formats(text))
-    seen = [(float(span in right), text, span) for span in candidates(text)]
-    seen += [(1.0, *other) for other in map(partial(rewritten, text), sorted(right)) if other]
-    return [[label, *map(float, describe(*where))] for label, *where in seen]
+    for span in candidates(text):
+        yield [float(span in right), *map(float, describe(text, span))]
+    for other in filter(None, map(partial(rewritten, text), sorted(right))):
+        yield [1.0, *map(float, describe(*other))]
 
 
 class SpanModel(NamedTuple):
@@ -167,42 +168,72 @@ class SpanModel(NamedTuple):
         return sigmoid(sum(RATE * tree.predict(bins) for tree in self.trees))
 
 
-def fit(rows: np.ndarray, labels: np.ndarray) -> SpanModel:
-    """Trees from three quarters of the candidates; thresholds that hold :data:`PRECISION` on the rest.
+def fit(rows: np.ndarray, labels: np.ndarray, counts: np.ndarray | None = None, held_out: np.ndarray | None = None,
+        edges: list[np.ndarray] | None = None) -> SpanModel:
+    """Trees from the candidates that are not held out; thresholds that hold :data:`PRECISION` on the others.
 
-    A kind without right spans among the rest gets a threshold that nothing reaches.
+    A row stands for ``counts`` equal candidates, one by default; every fourth row is held out by default.
+    A kind without right spans among those held out gets a threshold that nothing reaches.
     """
-    rest = np.arange(len(rows)) % 4 == 3
-    edges = bin_edges(rows)
-    model = SpanModel(edges, boosted_trees(to_bins(rows[~rest], edges), labels[~rest], rate=RATE), [])
+    counts = np.ones(len(rows)) if counts is None else counts
+    rest = np.arange(len(rows)) % 4 == 3 if held_out is None else held_out
+    edges = edges or bin_edges(rows)
+    bins = to_bins(rows, edges)
+    model = SpanModel(edges, boosted_trees(bins[~rest], labels[~rest], rate=RATE, counts=counts[~rest]), [])
     scores = model.score(rows[rest]) if rest.any() else np.zeros(0)
     for kind in range(len(KINDS)):
         own = rows[rest][:, 0] == kind
         order = np.argsort(-scores[own], kind="stable")
-        s, right = scores[own][order], labels[rest][own][order]
-        good = np.flatnonzero((right.cumsum() / np.arange(1, len(s) + 1) >= PRECISION) & (np.append(s[1:], -1) < s))
-        model.thresholds.append(max(0.5, float(s[good[-1]])) if len(good) else 2.0)
+        s, right, n = (values[own][order] for values in (scores, labels[rest], counts[rest]))
+        good = np.flatnonzero(((right * n).cumsum() / n.cumsum() >= PRECISION) & (np.append(s[1:], -1) < s))
+        # The last digits of a score depend on how many rows are scored at once.
+        model.thresholds.append(max(0.5, float(s[good[-1]]) - 1e-9) if len(good) else 2.0)
     return model
 
 
-def fit_on_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", most_docs: int = SAMPLE_DOCS,
-                     most: int = SAMPLE_CANDIDATES) -> SpanModel | None:
-    """A model from candidates in a bounded sample of documents, labelled by the fixed formats.
+def _count_descriptions(texts: pa.Array) -> list[pa.Array]:
+    """How often each (held out, label, description) occurs in the texts, all in the first entry."""
+    found = Counter[tuple[float, ...]]()
+    for text in (t.as_py() or "" for t in texts):
+        fold = zlib.crc32(text.encode())
+        found.update((float((fold + n) % 4 == 3), *row) for n, row in enumerate(labelled_candidates(text)))
+    counts = [{"row": row, "n": n} for row, n in found.items()]
+    return [pa.array([counts] + [[]] * (len(texts) - 1), pa.list_(pa.struct([("row", pa.list_(pa.float64())), ("n", pa.int64())])))]
 
-    Addresses and phone numbers found there are also shown to it as written without '@' or '+', so that it learns what the formats can't express. None if the sample has no candidate or all have one label; then only fixed formats are reported.
+
+def fit_on_documents(docs: DataFrame, text: str = "text", most: int = MOST_DESCRIPTIONS) -> SpanModel | None:
+    """A model from every candidate in every document, labelled by the fixed formats; a quarter of them is held out.
+
+    Addresses and phone numbers found there are also shown to it as written without '@' or '+', so that it learns what the
+    formats can't express. Equal descriptions are counted where the texts lie. What reaches the driver is at most ``most``
+    different ones: beyond that, neighbouring bins are merged until no more remain, and every candidate still counts.
+    None if there is no candidate or all have one label; then only fixed formats are reported.
     """
-    def described(texts: pa.Array) -> list[pa.Array]:
-        rows = [labelled_candidates(t.as_py() or "") for t in texts]
-        return [pa.array(rows, pa.list_(pa.list_(pa.float64())))]
-
-    found = add_by_batch(sample_by_hash(docs.select(key, text), key, most_docs), text,
-                         [T.StructField("_rows", T.ArrayType(T.ArrayType(T.DoubleType())))], described)
-    table = (found.select(F.col(key), F.posexplode("_rows").alias("n", "row"))
-                  .orderBy(F.xxhash64(F.col(key).cast("string"), "n"), key, "n").limit(most).select("row").collect())
-    rows = np.array([r[0] for r in table])
-    if not len(rows) or len(np.unique(rows[:, 0])) < 2:
+    ensure_checkpoint_dir(docs.sparkSession)
+    counted = T.ArrayType(T.StructType([T.StructField("row", T.ArrayType(T.DoubleType())), T.StructField("n", T.LongType())]))
+    found = (add_by_batch(docs.select(F.col(text).alias("found")), "found", [T.StructField("found", counted)], _count_descriptions)
+             .select(F.explode("found").alias("c")).groupBy("c.row").agg(F.sum("c.n").alias("n")).checkpoint())
+    if found.groupBy(F.get("row", F.lit(1))).count().count() < 2:
         return None
-    return fit(rows[:, 1:], rows[:, 0])
+    width = len(describe("", (0, 0, 0)))
+    value = lambda column: F.get("row", F.lit(column + 2))
+    edges = [np.unique(q) for q in found.agg(*(F.percentile(value(c), CUTS.tolist(), F.col("n")) for c in range(width))).first()]
+
+    def lowered(number: Column, own_edges: np.ndarray) -> Column:
+        """The edge below ``number``, which is in the same bin."""
+        below = F.filter(F.array(*map(F.lit, own_edges.tolist())).cast("array<double>"), lambda edge: edge <= number)
+        return F.coalesce(F.array_max(below), F.lit(-1.0))
+
+    def merged() -> DataFrame:
+        """The descriptions with one number for each bin; their kinds stay as they are."""
+        numbers = [lowered(value(c), e) for c, e in enumerate(edges) if c]
+        return found.groupBy(F.concat(F.slice("row", 1, 3), F.array(*numbers)).alias("row")).agg(F.sum("n").alias("n")).checkpoint()
+
+    while (groups := merged()).count() > most and any(map(len, edges)):
+        edges = [e[1::2] for e in edges]
+    table = groups.orderBy("row").toArrow()  # in one order, so that sums are the same in each run
+    rows = table["row"].combine_chunks().flatten().to_numpy().reshape(-1, width + 2)
+    return fit(rows[:, 2:], rows[:, 1], table["n"].to_numpy().astype(float), rows[:, 0] == 1, edges)
 
 
 def find_spans(text: str, model: SpanModel | None) -> tuple[list[Span], list[Span]]:
