@@ -16,7 +16,12 @@ _ROW_BITS = 33
 
 def with_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ord",
                  kind: str = "int") -> DataFrame:
-    """Sort ``df`` by ``order`` and number the rows 1, 2, ... in that order, as type ``kind``.
+    """Sort ``df`` by ``order`` and number the rows 1, 2, ... in that order, as type ``kind``."""
+    return numbered(df, order, name, kind).orderBy(name)
+
+
+def numbered(df: DataFrame, order: Sequence[Column], name: str, kind: str) -> DataFrame:
+    """Number the rows as :func:`with_ordinal` does, for jobs that need no second sort by number, such as a write in blocks.
 
     The rows are range-sorted and checkpointed, which fixes their partitions.
     Each row's place within its partition comes from
@@ -32,7 +37,7 @@ def with_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ord",
     offsets = sizes.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), "_part", "inner")
+    placed = tagged.join(F.broadcast(offsets), "_part", "inner")
     within = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     ord_col = (F.coalesce(F.col("_offset"), F.lit(0)) + within + 1).cast(kind).alias(name)
-    return numbered.select(ord_col, *df.columns).orderBy(name)
+    return placed.select(ord_col, *df.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemlists.functions.search import search_predicate
-from chemlists.operators.ordinal import with_ordinal
+from chemlists.operators.ordinal import numbered
 from chemlists.operators.records import SEARCH_COLUMNS
 
 BLOCK_ROWS = 100_000
@@ -34,10 +34,8 @@ def _folded(text: Column) -> Column:
 
 
 def _pieces(text: Column) -> Column:
-    # The characters are bound to a name: an expression used within transform() is evaluated anew for each element.
-    each = F.transform(F.array(F.split(_folded(text), "")), lambda chars: F.when(F.size(chars) >= _PIECE, F.transform(
-        F.sequence(F.lit(0), F.size(chars) - _PIECE), lambda i: F.array_join(F.slice(chars, i + 1, _PIECE), ""))))
-    return F.coalesce(F.array_distinct(each[0]), F.array().cast("array<string>"))
+    # Looks ahead for a piece at each character, so a text is read once however long it is.
+    return F.regexp_extract_all(_folded(text), F.lit(f"(?s)(?=(.{{{_PIECE}}}))."), F.lit(1))
 
 
 def needed_texts(term: str, literal: bool = False) -> list[str]:
@@ -52,8 +50,9 @@ def store_records(df: DataFrame, path: str, by: str = "substance_name", ascendin
                   searched: Sequence[str] = SEARCH_COLUMNS, block_rows: int = BLOCK_ROWS) -> None:
     """Write ``df`` to a new folder, sorted by ``by`` (nulls last), ties by ``tie``, with its search index."""
     order = [F.col(by).asc_nulls_last() if ascending else F.col(by).desc_nulls_last(), F.col(tie).asc()]
-    rows = with_ordinal(df, order, "_position", "long")
+    rows = numbered(df, order, "_position", "long")
     (rows.withColumn("_block", F.expr(f"int((_position - 1) div {block_rows})"))
+         .sortWithinPartitions("_block", "_position")
          .write.partitionBy("_block").parquet(f"{path}/rows"))
     stored = df.sparkSession.read.parquet(f"{path}/rows")
     texts = F.array(*(F.col(f"`{c}`").cast("string") for c in searched if c in df.columns)).cast("array<string>")

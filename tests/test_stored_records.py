@@ -6,6 +6,7 @@ import time
 import pytest
 
 from chemlists.operators import stored_records as stored
+from chemlists.operators.ordinal import numbered, with_ordinal
 from chemlists.operators.records import search_any_column
 from chemlists.operators.summary import sorted_view
 from chemlists.plans import exploration
@@ -67,6 +68,15 @@ def test_long_texts_are_indexed_in_time_that_grows_with_their_length(spark, tmp_
     assert time.monotonic() - start < 60  # minutes if each piece cuts up the whole text
 
 
+def test_numbered_rows_are_not_sorted_a_second_time(spark):
+    df = spark.range(1000).selectExpr("id AS record_id", "id * 7 % 1000 AS place").repartition(5)
+    order = [df["place"].asc()]
+    rows, again = numbered(df, order, "n", "long"), with_ordinal(df, order, "n", "long")
+    assert all(r.n == r.place + 1 for r in rows.collect()) and rows.count() == 1000
+    sorts = ["rangepartitioning" in each._jdf.queryExecution().toString() for each in (rows, again)]
+    assert sorts == [False, True]
+
+
 def test_jobs_over_the_stored_tables(spark, sf001, odd_dir):
     for tables in (sf001, odd_dir):
         path = exploration.searchable_records(spark, tables)
